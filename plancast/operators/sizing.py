@@ -1,0 +1,22 @@
+"""Broadcast a join side only after its size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Row bounds for the small sides the reports join against.  A dimension over
+# its bound is joined with a shuffle instead (and AQE may still broadcast it
+# once it has measured the real size).
+DIMENSION_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DIMENSION_ROWS) -> DataFrame:
+    """Hint ``df`` for broadcast when it holds at most ``max_rows`` rows.
+
+    The check runs ``limit(max_rows + 1).count()``, so it stops reading as
+    soon as the bound is passed.  Use it for dimension-sized sides only
+    (plan digests, cluster maps, per-group maxima); facts are never hinted.
+    """
+    rows = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if rows <= max_rows else df

@@ -1,0 +1,179 @@
+"""A folder of named Parquet tables with atomic, append-only commits.
+
+Each write lands in a new commit folder; the table changes only when a
+manifest naming its live folders is created afterwards, with create-if-absent
+semantics, so a half-written table is never visible, a crashed write leaves
+the previous version intact, and two writers cannot both commit version n.
+Nothing is ever deleted: replaced commits simply drop out of the manifest
+(a retention job outside this library may remove unreferenced folders).
+
+Tables written with ``partition_by`` are tracked per partition folder, so
+``replace_partitions`` swaps the rows of some partition values (for example
+the plan rows of superseded exports) without rewriting the others.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+
+class TableStore:
+    """Named tables under ``root`` (any Hadoop file system the cluster reaches)."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        jvm = spark._jvm
+        self._path_cls = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path_cls(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._unescape = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
+
+    # manifests -----------------------------------------------------------
+    def _manifests(self, name: str) -> str:
+        return f"{self.root}/{name}/_manifests"
+
+    def version(self, name: str) -> int | None:
+        """Latest committed version of ``name``, or None if it was never written."""
+        path = self._path_cls(self._manifests(name))
+        if not self._fs.exists(path):
+            return None
+        versions = [
+            int(s.getPath().getName()[:-5])
+            for s in self._fs.listStatus(path)
+            if s.getPath().getName().endswith(".json") and s.getPath().getName()[:-5].isdigit()
+        ]
+        return max(versions) if versions else None
+
+    def exists(self, name: str) -> bool:
+        return self.version(name) is not None
+
+    def manifest(self, name: str) -> dict | None:
+        v = self.version(name)
+        if v is None:
+            return None
+        stream = self._fs.open(self._path_cls(f"{self._manifests(name)}/{v:010d}.json"))
+        try:
+            reader = self.spark._jvm.java.io.BufferedReader(
+                self.spark._jvm.java.io.InputStreamReader(stream, "UTF-8")
+            )
+            lines = []
+            line = reader.readLine()
+            while line is not None:
+                lines.append(line)
+                line = reader.readLine()
+        finally:
+            stream.close()
+        return json.loads("\n".join(lines))
+
+    def _commit(self, name: str, expected: int | None, content: dict) -> int:
+        version = 0 if expected is None else expected + 1
+        content = {**content, "version": version}
+        path = self._path_cls(f"{self._manifests(name)}/{version:010d}.json")
+        out = self._fs.create(path, False)  # fails if another writer took this version
+        try:
+            out.write(bytearray(json.dumps(content).encode("utf-8")))
+        finally:
+            out.close()
+        return version
+
+    # reads ---------------------------------------------------------------
+    def schema(self, name: str) -> T.StructType:
+        m = self.manifest(name)
+        if m is None:
+            raise FileNotFoundError(f"table {name!r} not found under {self.root}")
+        return T.StructType.fromJson(json.loads(m["schema"]))
+
+    def read(self, name: str) -> DataFrame:
+        """The table as of its latest commit (an empty, typed frame when it holds no rows)."""
+        m = self.manifest(name)
+        if m is None:
+            raise FileNotFoundError(f"table {name!r} not found under {self.root}")
+        schema = T.StructType.fromJson(json.loads(m["schema"]))
+        plain = [e["path"] for e in m["entries"] if e.get("base") is None]
+        by_base: dict[str, list[str]] = {}
+        for e in m["entries"]:
+            if e.get("base") is not None:
+                by_base.setdefault(e["base"], []).append(e["path"])
+        parts = []
+        if plain:
+            parts.append(self.spark.read.schema(schema).parquet(*plain))
+        for base, leaves in by_base.items():
+            parts.append(self.spark.read.schema(schema).option("basePath", base).parquet(*leaves))
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out.select(*schema.fieldNames())
+
+    def meta(self, name: str) -> dict:
+        m = self.manifest(name)
+        return {} if m is None else m.get("meta", {})
+
+    # writes --------------------------------------------------------------
+    def _write_commit(self, name: str, df: DataFrame, partition_by: Sequence[str] | None) -> list[dict]:
+        commit = f"{self.root}/{name}/data/{uuid.uuid4().hex}"
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(commit)
+        if not partition_by:
+            return [{"path": commit}]
+        return [{"path": leaf, "base": commit, "partition": values} for leaf, values in self._leaves(commit, list(partition_by))]
+
+    def _leaves(self, folder: str, columns: list[str]) -> Iterable[tuple[str, dict]]:
+        def walk(path, values, depth):
+            if depth == len(columns):
+                yield path.toString(), values
+                return
+            for status in self._fs.listStatus(path):
+                child = status.getPath()
+                label = child.getName()
+                if status.isDirectory() and label.startswith(columns[depth] + "="):
+                    value = self._unescape(label.split("=", 1)[1])
+                    yield from walk(child, {**values, columns[depth]: value}, depth + 1)
+
+        yield from walk(self._path_cls(folder), {}, 0)
+
+    def write(
+        self,
+        name: str,
+        df: DataFrame,
+        mode: str = "overwrite",
+        partition_by: Sequence[str] | None = None,
+        meta: dict | None = None,
+    ) -> int:
+        """Commit ``df`` as the new content of ``name`` (``mode='overwrite'``)
+        or add it to the table (``mode='append'``).  Returns the new version."""
+        if mode not in ("overwrite", "append"):
+            raise ValueError("mode must be 'overwrite' or 'append'")
+        expected = self.version(name)
+        entries = self._write_commit(name, df, partition_by)
+        if mode == "append" and expected is not None:
+            old = self.manifest(name)
+            if T.StructType.fromJson(json.loads(old["schema"])).simpleString() != df.schema.simpleString():
+                raise ValueError(f"schema of the rows differs from table {name!r}")
+            entries = old["entries"] + entries
+        return self._commit(name, expected, {"schema": df.schema.json(), "entries": entries, "meta": meta or {}})
+
+    def replace_partitions(
+        self, name: str, df: DataFrame, column: str, drop_values: Iterable[str] = (), meta: dict | None = None
+    ) -> int:
+        """Replace the rows of every ``column`` value present in ``df`` and drop
+        those of ``drop_values``; other partitions stay as they are."""
+        expected = self.version(name)
+        new_entries = self._write_commit(name, df, [column])
+        replaced = {e["partition"][column] for e in new_entries} | {str(v) for v in drop_values}
+        kept = []
+        if expected is not None:
+            for e in self.manifest(name)["entries"]:
+                if "partition" not in e:
+                    raise ValueError(f"table {name!r} was not written partitioned by {column!r}")
+                if e["partition"][column] not in replaced:
+                    kept.append(e)
+        return self._commit(name, expected, {"schema": df.schema.json(), "entries": kept + new_entries, "meta": meta or {}})
