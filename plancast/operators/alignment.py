@@ -19,9 +19,13 @@ from pyspark.sql import functions as F
 from plancast.config import CALENDAR_END, CALENDAR_START
 from plancast.functions.dates import in_calendar, iso_week, iso_year, week_id
 from plancast.functions.measures import times_count
-from plancast.operators.sizing import broadcast_if_small
 from plancast.schemas import FACT_KEY
 
+# Fact-to-fact joins ask for a shuffled hash join with the reduced side as
+# the build side: a fact is never broadcast on the strength of a file-size
+# estimate, and no sort is needed.  AQE still splits a skewed partition.
+FACT_JOIN = "shuffle_hash"
+
 
 def fact_cells(df: DataFrame, value: str, keys: Sequence[str] = FACT_KEY, prefix: str | None = None) -> DataFrame:
     """One row per key: ``<prefix>_sum`` (NULL when every value is NULL) and
@@ -38,7 +42,7 @@ def with_forecast(plan_rows: DataFrame, forecast: DataFrame) -> DataFrame:
     over the cell's forecast rows and ``forecast_rows`` their number (0 when
     the cell has none).  Summing ``forecast_sum`` over plan rows equals
     summing forecast over all (plan row, forecast row) pairs."""
-    cells = fact_cells(forecast, "forecast")
+    cells = fact_cells(forecast, "forecast").hint(FACT_JOIN)
     return (
         plan_rows.join(cells, list(FACT_KEY), "left")
         .withColumn("forecast_rows", F.coalesce(F.col("forecast_rows"), F.lit(0)))
@@ -47,13 +51,15 @@ def with_forecast(plan_rows: DataFrame, forecast: DataFrame) -> DataFrame:
 
 def join_plan_forecast(plan_rows: DataFrame, forecast: DataFrame) -> DataFrame:
     """Every (plan row, forecast row) pair of equal date, item and store."""
-    return plan_rows.join(forecast, list(FACT_KEY), "inner")
+    return plan_rows.join(forecast.hint(FACT_JOIN), list(FACT_KEY), "inner")
 
 
 def join_clusters(df: DataFrame, clusters: DataFrame) -> DataFrame:
     """Attach the store's cluster under the row's own plan (``pid, store_id``);
-    each cluster row counts, rows without one drop."""
-    return df.join(broadcast_if_small(clusters), ["pid", "store_id"], "inner")
+    each cluster row counts, rows without one drop.  The cluster map grows
+    with stores, so the join strategy is left to the planner: AQE broadcasts
+    it once it has measured its real size, and shuffles it otherwise."""
+    return df.join(clusters, ["pid", "store_id"], "inner")
 
 
 def with_weeks(df: DataFrame, date_col: str = "date", week: str = "year_week", wid: str | None = "weekid") -> DataFrame:
@@ -92,7 +98,7 @@ def align_weeks(plan_rows: DataFrame, sales: DataFrame, start: date = CALENDAR_S
         p.ps_item_id == s.s_item_id,
         p.ps_store_id == s.s_store_id,
     ]
-    return p.join(s, cond, "inner")
+    return p.join(s.hint(FACT_JOIN), cond, "inner")
 
 
 def sales_by_week(sales: DataFrame, start: date = CALENDAR_START, end: date = CALENDAR_END) -> DataFrame:
@@ -117,7 +123,7 @@ def week_pair_totals(
     pair are absent.
     """
     p = calendar_rows(plan_rows, start, end).withColumn("year_week", iso_week("date"))
-    j = p.join(sales_by_week(sales, start, end), ["year_week", "item_id", "store_id"], "inner")
+    j = p.join(sales_by_week(sales, start, end).hint(FACT_JOIN), ["year_week", "item_id", "store_id"], "inner")
     return j.groupBy(*keys).agg(
         F.sum(times_count("planned_sales", "sales_rows")).alias("planned"),
         F.sum("sales_sum").alias("sales"),
@@ -148,5 +154,5 @@ def prior_year_totals(
         .groupBy("item_id", "store_id", (iso_year("date") + 1).alias("iso_year"), iso_week("date").alias("iso_week"))
         .agg(F.sum("sales").alias("sales"))
     )
-    j = p.join(s, ["item_id", "store_id", "iso_year", "iso_week"], "inner")
+    j = p.join(s.hint(FACT_JOIN), ["item_id", "store_id", "iso_year", "iso_week"], "inner")
     return j.groupBy(*keys).agg(F.sum("planned").alias("planned"), F.sum("sales").alias("sales"))

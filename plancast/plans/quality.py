@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from plancast.config import CALENDAR_END, CALENDAR_START, EXPECTED_STORES_PER_PLAN, MAX_TEXT_LENGTH
 from plancast.functions.dates import in_calendar, iso_week, parse_compact_date, parse_compact_timestamp
-from plancast.operators.alignment import calendar_rows, sales_by_week
+from plancast.operators.alignment import FACT_JOIN, calendar_rows, sales_by_week
 from plancast.operators.calendar import plan_periods
 from plancast.operators.sizing import broadcast_if_small
-from plancast.operators.versions import current_exports, current_rows
+from plancast.operators.versions import resolve_current
 from plancast.operators.windows import flag_duplicates
 from plancast.schemas import FACT_KEY
 from plancast.sources.tables import RawTables
@@ -131,8 +131,9 @@ def store_completeness(raw: RawTables, expected: int = EXPECTED_STORES_PER_PLAN)
     """Distinct stores in each current plan's cluster rows against the
     expected number, plus an overall row (``pid`` NULL) over all plans, where
     a surplus in one plan can hide a shortfall in another."""
-    exports = current_exports(raw.plan_digest).select("pid")
-    clusters = current_rows(raw.plan_clusters, exports).select("pid", "store_id").where(F.col("store_id").isNotNull())
+    current = resolve_current(raw.plan_digest)
+    exports = current.exports.select("pid")
+    clusters = current.rows(raw.plan_clusters).select("pid", "store_id").where(F.col("store_id").isNotNull())
     per_pid = clusters.groupBy("pid").agg(F.count_distinct("store_id").alias("stores"))
 
     def status(stores: Column, wanted: Column) -> Column:
@@ -173,11 +174,11 @@ def key_violations(df: DataFrame, table_name: str, keys: Sequence[str]) -> DataF
 def primary_key_violations(raw: RawTables) -> DataFrame:
     """Values that would break the warehouse primary keys, per raw table.
     Plan rows and clusters are those of current exports."""
-    exports = current_exports(raw.plan_digest)
+    current = resolve_current(raw.plan_digest)
     return _union([
         key_violations(raw.plan_digest, "plan_digest", ["pid"]),
-        key_violations(current_rows(raw.plan_clusters, exports), "plan_clusters", ["pid", "store_id"]),
-        key_violations(current_rows(raw.plan_sales, exports), "plan_sales", list(FACT_KEY)),
+        key_violations(current.rows(raw.plan_clusters), "plan_clusters", ["pid", "store_id"]),
+        key_violations(current.rows(raw.plan_sales), "plan_sales", list(FACT_KEY)),
         key_violations(raw.forecast, "forecast", list(FACT_KEY)),
         key_violations(raw.store_sales, "store_sales", list(FACT_KEY)),
     ])
@@ -257,24 +258,27 @@ def reconcile_sales(raw: RawTables, start: date = CALENDAR_START, end: date = CA
     those matched by its plan cells and the rest, plus planned volume whose
     cell has no such sales row.  Explains why the last-year report totals
     less than the sales feed."""
-    exports = current_exports(raw.plan_digest)
-    periods = plan_periods(exports)
-    weeks = broadcast_if_small(
+    current = resolve_current(raw.plan_digest)
+    periods = plan_periods(current.exports)
+    # At most 53 week numbers per current export: bounded once the exports are.
+    weeks = (
         periods.select("pid", F.explode(F.sequence("start", "end")).alias("d"))
         .select("pid", iso_week("d").alias("year_week"))
         .distinct()
     )
+    if current.small:
+        weeks = F.broadcast(weeks)
     weekly = calendar_rows(raw.store_sales, start, end).groupBy(iso_week("date").alias("year_week")).agg(
         F.sum("sales").alias("s")
     )
     in_weeks = weeks.join(weekly, "year_week").groupBy("pid").agg(F.sum("s").alias("sales_in_weeks"))
     cells = (
-        current_rows(raw.plan_sales, exports)
+        current.rows(raw.plan_sales)
         .groupBy("pid", iso_week("date").alias("year_week"), "item_id", "store_id")
         .agg(F.sum("planned_sales").alias("planned"))
     )
     matched = (
-        cells.join(sales_by_week(raw.store_sales, start, end), ["year_week", "item_id", "store_id"], "left")
+        cells.join(sales_by_week(raw.store_sales, start, end).hint(FACT_JOIN), ["year_week", "item_id", "store_id"], "left")
         .join(weeks.withColumn("_in", F.lit(True)), ["pid", "year_week"], "left")
     )
     has_sales = F.col("sales_rows").isNotNull() & F.col("_in").isNotNull()
@@ -285,7 +289,7 @@ def reconcile_sales(raw: RawTables, start: date = CALENDAR_START, end: date = CA
     zero = F.lit(0)
     out = (
         periods.select("pid")
-        .join(broadcast_if_small(exports.select("pid", "plan_descr")), "pid")
+        .join(current.labels(), "pid")
         .join(in_weeks, "pid", "left")
         .join(per_pid, "pid", "left")
     )
@@ -306,13 +310,13 @@ def reconcile_sales(raw: RawTables, start: date = CALENDAR_START, end: date = CA
 def fact_tables(raw: RawTables) -> list[tuple[str, DataFrame]]:
     """The three facts keyed by (date, item, store), each with ``value`` as
     decimal(28,10): current plan rows, forecast and actual sales."""
-    exports = current_exports(raw.plan_digest)
+    current = resolve_current(raw.plan_digest)
 
     def valued(df: DataFrame, col: str) -> DataFrame:
         return df.select(*FACT_KEY, F.col(col).cast("decimal(28,10)").alias("value"))
 
     return [
-        ("plan_sales", valued(current_rows(raw.plan_sales, exports), "planned_sales")),
+        ("plan_sales", valued(current.rows(raw.plan_sales), "planned_sales")),
         ("forecast", valued(raw.forecast, "forecast")),
         ("store_sales", valued(raw.store_sales, "sales")),
     ]

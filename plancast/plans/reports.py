@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from plancast.config import CALENDAR_END, CALENDAR_START
 from plancast.functions.measures import growth, round_measure
 from plancast.operators.alignment import (
+    FACT_JOIN,
     align_weeks,
     calendar_rows,
     fact_cells,
@@ -27,8 +28,7 @@ from plancast.operators.alignment import (
     with_forecast,
     with_weeks,
 )
-from plancast.operators.sizing import broadcast_if_small
-from plancast.operators.versions import current_exports, current_rows
+from plancast.operators.versions import CurrentExports, current_exports, resolve_current
 from plancast.operators.windows import semi_join_maxima, top_per_group
 from plancast.schemas import FACT_KEY
 from plancast.sources.tables import RawTables
@@ -38,21 +38,25 @@ from plancast.sources.tables import RawTables
 class CurrentPlans:
     """The current exports with their plan rows and store clusters."""
 
-    exports: DataFrame
+    current: CurrentExports
     plan_rows: DataFrame
     clusters: DataFrame
 
+    @property
+    def exports(self) -> DataFrame:
+        return self.current.exports
+
     def labels(self) -> DataFrame:
-        """``pid, plan_descr`` of the current exports (checked, then broadcast)."""
-        return broadcast_if_small(self.exports.select("pid", "plan_descr"))
+        """``pid, plan_descr`` of the current exports."""
+        return self.current.labels()
 
 
 def current_plans(raw: RawTables) -> CurrentPlans:
-    exports = current_exports(raw.plan_digest)
+    current = resolve_current(raw.plan_digest)
     return CurrentPlans(
-        exports=exports,
-        plan_rows=current_rows(raw.plan_sales, exports),
-        clusters=current_rows(raw.plan_clusters, exports),
+        current=current,
+        plan_rows=current.rows(raw.plan_sales),
+        clusters=current.rows(raw.plan_clusters),
     )
 
 
@@ -313,7 +317,7 @@ def plan_attainment(raw: RawTables) -> DataFrame:
     and week, where actuals exist.  Each sales row counts once per plan."""
     plans = current_plans(raw)
     cells = plans.plan_rows.groupBy("pid", *FACT_KEY).agg(F.sum("planned_sales").alias("planned"))
-    joined = cells.join(fact_cells(raw.store_sales, "sales"), list(FACT_KEY), "left")
+    joined = cells.join(fact_cells(raw.store_sales, "sales").hint(FACT_JOIN), list(FACT_KEY), "left")
     per_week = joined.groupBy("pid", "date").agg(
         F.sum("planned").alias("planned"),
         F.sum("sales_sum").alias("actual"),
@@ -330,7 +334,7 @@ def forecast_vs_actuals(raw: RawTables) -> DataFrame:
     f = raw.forecast.groupBy(*FACT_KEY).agg(F.sum("forecast").alias("f")).where(F.col("f").isNotNull())
     s = raw.store_sales.groupBy(*FACT_KEY).agg(F.sum("sales").alias("s")).where(F.col("s").isNotNull())
     return (
-        f.join(s, list(FACT_KEY), "inner")
+        f.join(s.hint(FACT_JOIN), list(FACT_KEY), "inner")
         .groupBy("date")
         .agg(
             F.count(F.lit(1)).alias("cells"),
