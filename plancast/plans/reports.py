@@ -294,7 +294,7 @@ def top_growth(growth_rows: DataFrame, match: str = "any_max") -> DataFrame:
     """Top-growth items from ``cluster_item_growth`` rows.
 
     ``match='any_max'`` keeps every row whose growth equals the maximum of any
-    cluster, wherever it belongs, as the reference report's uncorrelated
+    cluster, wherever it belongs, as the report's original uncorrelated
     ``IN`` does; ``match='own_max'`` keeps each cluster's own maximum.  Ties
     stay, NULL growth never appears.
     """

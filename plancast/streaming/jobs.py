@@ -8,7 +8,7 @@ Spark replays it after a failure, so output is written exactly once.
 
 Aggregating jobs run in ``update`` mode and append the changed groups to a
 change log; the current result is the newest change of each group.  No job
-sets a watermark: the contracts keep every late row, however old, so the
+sets a watermark: these jobs keep every late row, however old, so the
 state grows with the number of groups and is best kept in the RocksDB
 state store (``use_rocksdb_state``).
 """

@@ -1,4 +1,4 @@
-"""The hand-checked case separates the report modes and the reference's quirks."""
+"""The hand-checked case separates the report modes and their deliberate quirks."""
 
 import pytest
 
