@@ -6,8 +6,8 @@ one, then every set is dealt to tiles: a tile holds sets of one size band that
 agree on a few minimum hashes.  Within a tile the bits of two hashed bitmaps bound
 the overlap from above; only pairs within the bound are intersected exactly.
 
-The first round compares each set with one leader per tile, which joins large
-groups of near copies by a few links for each member.  The second round compares
+The first round compares each set with one leader of its tiles, which joins large
+groups of near copies by one link for each member.  The second round compares
 what still lies in different groups, pair by pair, so no link that could join two
 groups is left out.  Two sets right at a similarity of 0.75 share none of the 48
 tiles with a probability of about one in a hundred million, and less above it.
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plancast.llm.components import components
@@ -29,7 +29,6 @@ from plancast.llm.text import mix, pieces, prefix_hash, span_hash, word_spans
 WORDS = 5
 PERCENT = 75
 TILES, ROWS = 48, 4
-LEADER_TILES = 6
 BITMAP_WORDS = 8
 #: Sets that can link differ in size by a third at most: the same band or the next.
 BAND = 1.34
@@ -121,28 +120,29 @@ def _linked(percent: int):
     return run
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) that link: first by the bitmap bound, then exactly."""
-    for side in "ab":
-        pairs = pairs.join(
-            sets.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}"), F.col("bits").alias(f"bits_{side}")), side
-        )
+def _bounded(percent: int, n_a: str, bits_a: str, n_b: str, bits_b: str) -> Column:
+    """Whether the overlap can reach the threshold: a bit that only one bitmap has
+    stands for at least one shingle that only this set has."""
     only = lambda x, y: F.aggregate(
         F.zip_with(x, y, lambda p, q: F.bit_count(p.bitwiseAND(F.bitwise_not(q)))), F.lit(0), lambda s, v: s + v
     )
-    most = F.least(
-        F.col("n_a") - only(F.col("bits_a"), F.col("bits_b")), F.col("n_b") - only(F.col("bits_b"), F.col("bits_a"))
-    )
-    pairs = saved(
-        pairs.where((100 + percent) * most >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b"), "pairs"
-    )
+    most = F.least(F.col(n_a) - only(F.col(bits_a), F.col(bits_b)), F.col(n_b) - only(F.col(bits_b), F.col(bits_a)))
+    return (100 + percent) * most >= percent * (F.col(n_a) + F.col(n_b))
+
+
+def _side(sets: DataFrame, side: str, *columns: str) -> DataFrame:
+    return sets.select(F.col("id").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns))
+
+
+def _exact(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sorted shingle arrays intersect far enough."""
+    pairs = saved(pairs, "pairs")
     needed = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     held = texts.join(needed, "id", "left_semi").mapInArrow(_shingles, "id long, digest string, shingles array<long>")
     held = held.join(sets.select("id", "digest"), ["id", "digest"], "left_semi").dropDuplicates(["id"])
     held = saved(held, "shingles")
-    for side in "ab":
-        pairs = pairs.join(held.select(F.col("id").alias(side), F.col("shingles").alias(f"set_{side}")), side)
-    return pairs.select("a", "b", "set_a", "set_b").mapInArrow(_linked(percent), "a long, b long")
+    pairs = pairs.join(_side(held, "a", "shingles"), "a").join(_side(held, "b", "shingles"), "b")
+    return pairs.select("a", "b", "shingles_a", "shingles_b").mapInArrow(_linked(percent), "a long, b long")
 
 
 def similar_groups(
@@ -160,36 +160,54 @@ def similar_groups(
     described = saved(
         texts.mapInArrow(_describe, "id long, n long, digest string, bits array<long>, tiles array<long>"), "sets"
     )
-    one = described.where("n > 0 and id is not null")
-    first = one.groupBy("id").agg(F.min("digest").alias("digest"))
+    texts = texts.where("id is not null")
+    filled = described.where("n > 0 and id is not null")
+    first = filled.groupBy("id").agg(F.min("digest").alias("digest"))
     same = first.groupBy("digest").agg(F.min("id").alias("same_as"))
-    copies = saved(first.join(same, "digest").select("id", "same_as"), "copies")
-    kept = first.join(copies.where("id = same_as").select("id"), "id", "left_semi")
-    sets = one.join(kept, ["id", "digest"], "left_semi").dropDuplicates(["id"])
+    copies = saved(first.join(same, "digest"), "copies")
+    kept = copies.where("id = same_as").select("id", "digest")
+
+    # Tiles that more than one set falls into; most sets share none.
+    dealt = filled.join(kept, ["id", "digest"], "left_semi").select("id", F.explode("tiles").alias("tile"))
+    dealt = dealt.repartition("tile")
+    leaders = dealt.groupBy("tile").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
+    shared = saved(dealt.join(leaders.where("leader < last").select("tile", "leader"), "tile"), "tiles")
+    ids = shared.select("id").distinct()
+    sets = filled.join(kept.join(ids, "id", "left_semi"), ["id", "digest"], "left_semi").dropDuplicates(["id"])
     sets = saved(sets.withColumn("band", F.floor(F.log(BAND, "n"))), "distinct-sets")
-    texts = texts.where("id is not null")
 
-    near = sets.select("id", "band", F.explode(F.slice("tiles", 1, LEADER_TILES)).alias("tile"))
-    leaders = near.groupBy("tile", "band").agg(F.min("id").alias("b"), F.count("*").alias("size")).where("size > 1")
-    pairs = near.join(leaders, ["tile", "band"]).where("id <> b").select(F.col("id").alias("a"), "b").distinct()
-    links = saved(_verified(pairs, sets, texts, percent), "leader-links")
+    # Each set against the leader that it shares most tiles with.
+    votes = shared.where("id <> leader").groupBy("id", "leader").agg(F.count("*").alias("votes"))
+    pairs = votes.groupBy(F.col("id").alias("a")).agg(F.max(F.struct("votes", -F.col("leader"))).alias("best"))
+    pairs = pairs.select("a", (-F.col("best")["col2"]).alias("b"))
+    pairs = pairs.join(_side(sets, "a", "n", "bits"), "a").join(_side(sets, "b", "n", "bits"), "b")
+    pairs = pairs.where(_bounded(percent, "n_a", "bits_a", "n_b", "bits_b")).select("a", "b")
+    links = saved(_exact(pairs, sets, texts, percent), "leader-links")
     groups = components(links)
 
-    tiles = sets.join(groups, "id", "left").select(
-        "id", "n", "band", F.coalesce("component_id", "id").alias("part"), F.explode("tiles").alias("tile")
-    )
-    mixed = tiles.groupBy("tile").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high")
-    tiles = saved(tiles.join(mixed.select("tile"), "tile"), "tiles")
-    small = tiles.select("tile", "band", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("part").alias("part_a"))
-    large = tiles.select(
+    # Sets of different groups within one tile; a pair counts in the first tile it shares.
+    parts = shared.join(groups, "id", "left").select("tile", "id", F.coalesce("component_id", "id").alias("part"))
+    mixed = parts.groupBy("tile").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    parts = parts.join(mixed.select("tile"), "tile").join(sets.drop("digest"), "id")
+    parts = saved(parts.withColumn("place", F.array_position("tiles", F.col("tile")).cast("int")), "mixed-tiles")
+    small = parts.select("tile", "band", "place", *(F.col(c).alias(f"{c}_a") for c in ("id", "part", "n", "bits", "tiles")))
+    large = parts.select(
         "tile", F.explode(F.array("band", F.col("band") - 1)).alias("band"),
-        F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("part").alias("part_b"),
+        *(F.col(c).alias(f"{c}_b") for c in ("id", "part", "n", "bits", "tiles")),
     )
-    pairs = small.join(large, ["tile", "band"]).where(
-        f"part_a <> part_b and 100 * n_a >= {percent} * n_b and (n_a < n_b or n_a = n_b and a < b)"
+    earlier = F.zip_with(
+        F.slice("tiles_a", F.lit(1), F.col("place") - 1), F.slice("tiles_b", F.lit(1), F.col("place") - 1), lambda x, y: x == y
     )
-    links = links.union(_verified(pairs.select("a", "b").distinct(), sets, texts, percent))
-    groups = components(links.union(copies))
+    pairs = small.join(
+        large,
+        (small.tile == large.tile)
+        & (small.band == large.band)
+        & F.expr(f"part_a <> part_b and 100 * n_a >= {percent} * n_b and (n_a < n_b or n_a = n_b and id_a < id_b)")
+        & _bounded(percent, "n_a", "bits_a", "n_b", "bits_b")
+        & ~F.exists(earlier, lambda same: same),
+    ).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+    links = links.union(_exact(pairs, sets, texts, percent))
+    groups = components(links.union(copies.select("id", "same_as")))
 
     return (
         described.select("id", "n")

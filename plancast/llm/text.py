@@ -17,14 +17,23 @@ _INVERSE = np.uint64(pow(int(_MULTIPLIER), -1, 1 << 64))
 _powers: dict[int, np.ndarray] = {}
 
 
-def byte_class(text: str) -> np.ndarray:
-    """A 256-entry table that is true for the single-byte characters of ``text``."""
-    table = np.zeros(256, bool)
-    table[list(text.encode("ascii"))] = True
+def byte_kinds(kinds: dict[int, str], other: int) -> np.ndarray:
+    """A kind for each byte value: that of the ASCII characters listed, or ``other``."""
+    table = np.full(256, other, np.uint8)
+    for kind, characters in kinds.items():
+        table[list(characters.encode("ascii"))] = kind
     return table
 
 
-WHITE_SPACE = byte_class(" \t\n\x0b\x0c\r")
+_CONTROLS = "".join(map(chr, range(32))) + "\x7f"
+_LETTERS = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+_MARKS = "".join(c for c in map(chr, range(33, 127)) if c not in _LETTERS)
+#: Words between white space.
+WORDS = byte_kinds({0: " \t\n\x0b\x0c\r"}, 1)
+#: Words of letters, digits and all characters beyond ASCII.
+LETTERS = byte_kinds({0: _CONTROLS + " " + _MARKS}, 1)
+#: The same, and runs of punctuation as words of their own.
+LETTERS_AND_MARKS = byte_kinds({0: _CONTROLS + " ", 2: _MARKS}, 1)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -91,16 +100,21 @@ def span_hash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
 
 
 def word_spans(
-    data: np.ndarray, offsets: np.ndarray, separator: np.ndarray = WHITE_SPACE
+    data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray = WORDS
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of all words, and the index of each row's first word."""
-    inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~separator[data]
+    """Starts and ends of all words, and the index of each row's first word.
+
+    ``kinds`` gives each byte value a kind; a word is a longest run of one kind
+    within a row, and bytes of kind 0 lie between words.
+    """
+    kind = np.zeros(len(data) + 2, np.uint8)
+    kind[1:-1] = kinds[data]
+    here = kind[1:-1]
+    starts = (here > 0) & (here != kind[:-2])
+    ends = (here > 0) & (here != kind[2:])
     inner = offsets[1:-1]
-    starts = inside[1:-1] & ~inside[:-2]
-    starts[inner[inner < len(data)]] |= inside[1:-1][inner[inner < len(data)]]
-    ends = inside[1:-1] & ~inside[2:]
-    closing = inner[inner > 0] - 1
-    ends[closing] |= inside[1:-1][closing]
+    first, last = inner[inner < len(data)], inner[inner > 0] - 1
+    starts[first] = here[first] > 0
+    ends[last] = here[last] > 0
     starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
     return starts, ends, np.searchsorted(starts, offsets)
