@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plancast.llm import bpe, contamination, jaccard, licences, quality, secrets, toxicity
+from plancast.llm import bpe, chunks, contamination, jaccard, licences, quality, secrets, toxicity, vectors
 from plancast.llm.training import held_out
 
 
@@ -81,3 +81,13 @@ def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
         licences.labels(F.col("notices")).alias("labels"),
         F.coalesce(F.array_max(F.col("notices")["share"]), F.lit(0.0)).alias("score"),
     )
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-identical vectors of equal label."""
+    return vectors.near_identical(_table(spark, folder, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages that stand in an earlier document too."""
+    return chunks.repeated_passages(_table(spark, folder, "documents"))
