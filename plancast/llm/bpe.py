@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 #: Contractions, words, numbers, other marks and white space, as the vocabulary expects.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Tables in memory start anew beyond so many entries; results don't depend on it.
-TABLE_SIZE = 1 << 18
+#: Tables in memory make room beyond so many entries; results don't depend on it.
+STATES, PAIRS, PIECES = 1 << 17, 1 << 18, 1 << 17
 DECODE_BLOCK = 4096
 
 
@@ -91,7 +91,7 @@ class Transducer:
             return True
         known = self.fits.get((left, right))
         if known is None:
-            if len(self.fits) > 2 * TABLE_SIZE:
+            if len(self.fits) > PAIRS:
                 self.fits.clear()
             known, lefts, rights, i, j = True, self.edge(left, -1), self.edge(right, 0), 0, 0
             while i < len(lefts) and j < len(rights):
@@ -138,7 +138,7 @@ class Transducer:
         return found
 
     def encode(self, piece: bytes) -> tuple[int, ...]:
-        if len(self.states) > TABLE_SIZE:
+        if len(self.states) > STATES:
             self.restart()
         state, ids, steps = 0, [], self.steps
         for byte in piece:
@@ -157,7 +157,7 @@ class _Pieces(dict):
     def __missing__(self, piece: str) -> tuple[int, ...]:
         ids = self.older.get(piece) or self.transducer.encode(piece.encode())
         if len(piece) < 32:
-            if len(self) >= TABLE_SIZE:
+            if len(self) >= PIECES:
                 self.older = dict(self)
                 self.clear()
             self[piece] = ids
@@ -200,7 +200,8 @@ def encoder(spark: SparkSession, ranks: dict[bytes, int]):
             pa.array(offsets, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *rows]))
         )
 
-    return encode
+    # Else Spark would run it again for every use of its result.
+    return encode.asNondeterministic()
 
 
 def decoder(spark: SparkSession, ranks: dict[bytes, int]):
