@@ -30,8 +30,8 @@ WORDS = 5
 PERCENT = 75
 TILES, ROWS = 48, 4
 BITMAP_WORDS = 8
-#: Sets that can link differ in size by a third at most: the same band or the next.
-BAND = 1.34
+#: Each band holds sets of up to so many times its smallest size.
+BAND = 4.0
 
 _rng = np.random.default_rng(7)
 _FACTORS = _rng.integers(1, 1 << 32, (TILES * ROWS, 1), np.uint32) | np.uint32(1)
@@ -95,24 +95,16 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bitmaps.append(_bitmap(shingles))
             tiles.append(_tiles(shingles).view(np.int64) if full else np.zeros(0, np.int64))
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.string()), _lists(bitmaps), _lists(tiles)],
-            ["id", "n", "digest", "bits", "tiles"],
+            [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(digests, pa.string()), _lists(bitmaps), _lists(tiles)],
+            ["id", "version", "n", "digest", "bits", "tiles"],
         )
 
 
-def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = list(shingle_sets(batch.column(1)))
-        digests = pa.array(map(_digest, rows), pa.string())
-        yield pa.RecordBatch.from_arrays([batch.column(0), digests, _lists(rows)], ["id", "digest", "shingles"])
-
-
 def _linked(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for a, b in zip(batch.column(2), batch.column(3)):
-                a, b = a.values.to_numpy(), b.values.to_numpy()
+            for a, b in zip(shingle_sets(batch.column(2)), shingle_sets(batch.column(3))):
                 common = len(np.intersect1d(a, b, assume_unique=True))
                 keep.append(100 * common >= percent * (len(a) + len(b) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -137,12 +129,10 @@ def _side(sets: DataFrame, side: str, *columns: str) -> DataFrame:
 def _exact(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sorted shingle arrays intersect far enough."""
     pairs = saved(pairs, "pairs")
-    needed = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    held = texts.join(needed, "id", "left_semi").mapInArrow(_shingles, "id long, digest string, shingles array<long>")
-    held = held.join(sets.select("id", "digest"), ["id", "digest"], "left_semi").dropDuplicates(["id"])
-    held = saved(held, "shingles")
-    pairs = pairs.join(_side(held, "a", "shingles"), "a").join(_side(held, "b", "shingles"), "b")
-    return pairs.select("a", "b", "shingles_a", "shingles_b").mapInArrow(_linked(percent), "a long, b long")
+    needed = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct().join(sets.select("id", "version"), "id")
+    held = saved(texts.join(needed, ["id", "version"], "left_semi").select("id", "text"), "texts")
+    pairs = pairs.join(_side(held, "a", "text"), "a").join(_side(held, "b", "text"), "b")
+    return pairs.select("a", "b", "text_a", "text_b").mapInArrow(_linked(percent), "a long, b long")
 
 
 def similar_groups(
@@ -153,28 +143,32 @@ def similar_groups(
     Returns ``<id>, n_shingles, component_id`` with one row per input row; the
     component is the smallest id reachable by links.  A null or blank text has an
     empty set and stays alone.  Rows that repeat an id count as one document with
-    the text of the smallest set digest for its links; rows without an id get no
+    the text of the smallest hash for its links; rows without an id get no
     component.  Other columns are not read.
     """
-    texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    texts = documents.select(
+        F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"), F.xxhash64(text_column).alias("version")
+    )
     described = saved(
-        texts.mapInArrow(_describe, "id long, n long, digest string, bits array<long>, tiles array<long>"), "sets"
+        texts.mapInArrow(_describe, "id long, version long, n long, digest string, bits array<long>, tiles array<long>"), "sets"
     )
     texts = texts.where("id is not null")
     filled = described.where("n > 0 and id is not null")
-    first = filled.groupBy("id").agg(F.min("digest").alias("digest"))
+    first = filled.groupBy("id").agg(F.min(F.struct("version", "digest")).alias("first")).select("id", "first.*")
     same = first.groupBy("digest").agg(F.min("id").alias("same_as"))
     copies = saved(first.join(same, "digest"), "copies")
-    kept = copies.where("id = same_as").select("id", "digest")
+    kept = copies.where("id = same_as").select("id", "version")
 
     # Tiles that more than one set falls into; most sets share none.
-    dealt = filled.join(kept, ["id", "digest"], "left_semi").select("id", F.explode("tiles").alias("tile"))
+    dealt = filled.join(kept, ["id", "version"], "left_semi").select("id", F.explode("tiles").alias("tile"))
     dealt = dealt.repartition("tile")
     leaders = dealt.groupBy("tile").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
     shared = saved(dealt.join(leaders.where("leader < last").select("tile", "leader"), "tile"), "tiles")
     ids = shared.select("id").distinct()
-    sets = filled.join(kept.join(ids, "id", "left_semi"), ["id", "digest"], "left_semi").dropDuplicates(["id"])
-    sets = saved(sets.withColumn("band", F.floor(F.log(BAND, "n"))), "distinct-sets")
+    sets = filled.join(kept.join(ids, "id", "left_semi"), ["id", "version"], "left_semi").dropDuplicates(["id"])
+    # The smallest set that can link may lie in the band below.
+    bands = [F.floor(F.log(BAND, size)) for size in (F.col("n"), F.col("n") * (0.99 * percent / 100))]
+    sets = saved(sets.withColumns({"band": bands[0], "bands": F.array_distinct(F.array(*bands))}), "distinct-sets")
 
     # Each set against the leader that it shares most tiles with.
     votes = shared.where("id <> leader").groupBy("id", "leader").agg(F.count("*").alias("votes"))
@@ -188,11 +182,13 @@ def similar_groups(
     # Sets of different groups within one tile; a pair counts in the first tile it shares.
     parts = shared.join(groups, "id", "left").select("tile", "id", F.coalesce("component_id", "id").alias("part"))
     mixed = parts.groupBy("tile").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    parts = parts.join(mixed.select("tile"), "tile").join(sets.drop("digest"), "id")
-    parts = saved(parts.withColumn("place", F.array_position("tiles", F.col("tile")).cast("int")), "mixed-tiles")
+    parts = parts.join(mixed.select("tile"), "tile").join(sets.drop("digest", "version"), "id")
+    # 32 bits of each tile are enough to tell whether two sets share an earlier one.
+    parts = parts.withColumn("place", F.array_position("tiles", F.col("tile")).cast("int"))
+    parts = saved(parts.withColumn("tiles", F.transform("tiles", lambda x: F.shiftright(x, 32).cast("int"))), "mixed-tiles")
     small = parts.select("tile", "band", "place", *(F.col(c).alias(f"{c}_a") for c in ("id", "part", "n", "bits", "tiles")))
     large = parts.select(
-        "tile", F.explode(F.array("band", F.col("band") - 1)).alias("band"),
+        "tile", F.explode("bands").alias("band"),
         *(F.col(c).alias(f"{c}_b") for c in ("id", "part", "n", "bits", "tiles")),
     )
     earlier = F.zip_with(
