@@ -42,7 +42,7 @@ def parse_compact_timestamp(c, strict: bool = False) -> Column:
         return F.substring(text, start, length).cast("int")
 
     parsed = F.when(
-        text.rlike("^[0-9]{14}$"),
+        text.rlike("^[0-9]{12}[0-5][0-9]$"),
         F.try_make_timestamp_ntz(part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2), part(13, 2)),
     )
     if not strict:

@@ -23,11 +23,13 @@ def growth(planned, actual) -> Column:
 def times_count(value, count) -> Column:
     """Exact product of a decimal(28,10) measure and a row count.
 
-    The operands are narrowed so the product keeps all ten decimal places in
-    decimal(38,10): values below 10^16 and counts below 10^11.  Anything
-    larger fails under ANSI mode instead of losing precision silently.
+    The whole and the fractional part are multiplied apart, so that every value
+    the column can hold keeps its ten decimal places.
     """
-    return _col(value).cast("decimal(26,10)") * _col(count).cast("decimal(11,0)")
+    value, count = _col(value), _col(count).cast("decimal(18,0)")
+    whole = F.floor(value).cast("decimal(19,0)")
+    fraction = (value - whole).cast("decimal(11,10)")
+    return (whole * count).cast("decimal(37,10)") + (fraction * count).cast("decimal(37,10)")
 
 
 def to_label(c) -> Column:

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plancast.operators.sizing import broadcast_if_small
 from plancast.schemas import FACT_KEY
 from plancast.sources.store import TableStore
 
@@ -28,7 +27,7 @@ def batch_violations(batch: DataFrame, stored: DataFrame, keys: Sequence[str] =
     clean_keys = per_key.where(~any_null).select(*keys)
     hits = (
         stored.select(*keys)
-        .join(broadcast_if_small(clean_keys), keys, "left_semi")
+        .join(clean_keys, keys, "left_semi")
         .distinct()
         .withColumn("_stored", F.lit(True))
     )

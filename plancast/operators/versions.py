@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plancast.operators.sizing import DIMENSION_ROWS, broadcast_if_small
 
 
 def newest_first() -> list[Column]:
@@ -43,44 +42,34 @@ def current_exports(digest: DataFrame) -> DataFrame:
 def current_rows(df: DataFrame, current: DataFrame) -> DataFrame:
     """Rows of ``df`` whose ``pid`` is a current export (a semi-join; NULL pids drop).
 
-    The current pids are a dimension (one per plan), checked and broadcast,
-    so the fact is filtered where it is read, without a shuffle.
+    The current pids are a dimension (one per plan).
     """
-    pids = broadcast_if_small(current.select("pid"))
+    pids = current.select("pid")
     return df.join(pids, "pid", "left_semi")
 
 
 @dataclass(frozen=True)
 class CurrentExports:
-    """The current exports, resolved once per query.
+    """The current exports of a digest: one row per plan.
 
-    They are a dimension (one row per plan).  After a row-bound check they
-    are brought in as a local relation, so every later use knows their exact
-    size and broadcasts them without another scan; over the bound they stay
-    distributed and joins against them shuffle.
+    Joins against them carry no hint; Spark broadcasts them once it has measured
+    their size and shuffles otherwise.
     """
 
     exports: DataFrame
-    small: bool
 
     @property
     def pids(self) -> DataFrame:
-        pids = self.exports.select("pid")
-        return F.broadcast(pids) if self.small else pids
+        return self.exports.select("pid")
 
     def labels(self) -> DataFrame:
-        labels = self.exports.select("pid", "plan_descr")
-        return F.broadcast(labels) if self.small else labels
+        return self.exports.select("pid", "plan_descr")
 
     def rows(self, df: DataFrame) -> DataFrame:
         """Rows of ``df`` belonging to a current export (NULL pids drop)."""
         return df.join(self.pids, "pid", "left_semi")
 
 
-def resolve_current(digest: DataFrame, max_rows: int = DIMENSION_ROWS) -> CurrentExports:
-    """Current exports of ``digest`` (see ``current_exports``), resolved once."""
-    exports = current_exports(digest)
-    rows = exports.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return CurrentExports(exports, small=False)
-    return CurrentExports(digest.sparkSession.createDataFrame(rows, exports.schema), small=True)
+def resolve_current(digest: DataFrame) -> CurrentExports:
+    """Current exports of ``digest`` (see ``current_exports``)."""
+    return CurrentExports(current_exports(digest))

@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from plancast.config import CALENDAR_END, CALENDAR_START, EXPECTED_STORES_PER_PLAN, MAX_TEXT_LENGTH
 from plancast.functions.dates import in_calendar, iso_week, parse_compact_date, parse_compact_timestamp
-from plancast.operators.alignment import FACT_JOIN, calendar_rows, sales_by_week
+from plancast.operators.alignment import calendar_rows, sales_by_week
 from plancast.operators.calendar import plan_periods
-from plancast.operators.sizing import broadcast_if_small
 from plancast.operators.versions import resolve_current
 from plancast.operators.windows import flag_duplicates
 from plancast.schemas import FACT_KEY
@@ -191,7 +190,7 @@ def foreign_key_violations(raw: RawTables, start: date = CALENDAR_START, end: da
     the out-of-calendar rows alongside, and the three plan_sales checks run
     on that small aggregate.
     """
-    digest_pids = broadcast_if_small(raw.plan_digest.select("pid").where(F.col("pid").isNotNull()).distinct())
+    digest_pids = raw.plan_digest.select("pid").where(F.col("pid").isNotNull()).distinct()
     cluster_pairs = raw.plan_clusters.select("pid", "store_id").distinct()
 
     def outside(c: str) -> Column:
@@ -260,14 +259,11 @@ def reconcile_sales(raw: RawTables, start: date = CALENDAR_START, end: date = CA
     less than the sales feed."""
     current = resolve_current(raw.plan_digest)
     periods = plan_periods(current.exports)
-    # At most 53 week numbers per current export: bounded once the exports are.
     weeks = (
         periods.select("pid", F.explode(F.sequence("start", "end")).alias("d"))
         .select("pid", iso_week("d").alias("year_week"))
         .distinct()
     )
-    if current.small:
-        weeks = F.broadcast(weeks)
     weekly = calendar_rows(raw.store_sales, start, end).groupBy(iso_week("date").alias("year_week")).agg(
         F.sum("sales").alias("s")
     )
@@ -278,7 +274,7 @@ def reconcile_sales(raw: RawTables, start: date = CALENDAR_START, end: date = CA
         .agg(F.sum("planned_sales").alias("planned"))
     )
     matched = (
-        cells.join(sales_by_week(raw.store_sales, start, end).hint(FACT_JOIN), ["year_week", "item_id", "store_id"], "left")
+        cells.join(sales_by_week(raw.store_sales, start, end), ["year_week", "item_id", "store_id"], "left")
         .join(weeks.withColumn("_in", F.lit(True)), ["pid", "year_week"], "left")
     )
     has_sales = F.col("sales_rows").isNotNull() & F.col("_in").isNotNull()

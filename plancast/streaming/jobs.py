@@ -23,7 +23,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from plancast.jobs.guarded import guarded_append
-from plancast.operators.sizing import broadcast_if_small
 from plancast.schemas import FACT_KEY
 from plancast.sources.store import TableStore
 
@@ -130,7 +129,7 @@ def stream_distinct_sales_rows(spark: SparkSession, sales_stream: DataFrame, sto
 def running_plan_totals(plan_stream: DataFrame, current: DataFrame) -> DataFrame:
     """Running rows and exact planned total per current export (a stream-static
     semi-join on the current export ids, then a streaming aggregation)."""
-    pids = broadcast_if_small(current.select("pid"))
+    pids = current.select("pid")
     return plan_stream.join(pids, "pid", "left_semi").groupBy("pid").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("planned_sales").cast("decimal(38,10)").alias("planned_total")
     )

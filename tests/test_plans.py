@@ -29,11 +29,9 @@ def test_calendar_filter_reaches_scan(spark, data_dir):
     assert "PushedFilters: [IsNotNull(date), GreaterThanOrEqual(date,2022-01-01), LessThanOrEqual(date,2026-12-31)]" in plan
 
 
-def test_fact_joins_are_shuffled_hash_joins(spark, data_dir):
-    plan = _plan(runs.plan_vs_forecast(spark, f"{data_dir}/sf0.01"))
-    assert "ShuffledHashJoin" in plan
-    # Only the current export ids are broadcast, never the forecast.
-    assert plan.count("BroadcastExchange") <= 2
+@pytest.mark.parametrize("name", REPORTS)
+def test_fact_joins_can_spill(spark, data_dir, name):
+    assert "ShuffledHashJoin" not in _plan(runs.JOBS[name](spark, f"{data_dir}/sf0.01"))
 
 
 def test_scan_reads_only_needed_columns(spark, data_dir):
