@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plancast.llm import bpe, chunks, contamination, jaccard, licences, quality, secrets, toxicity, vectors
+from plancast.llm import bpe, chunks, contamination, jaccard, licences, quality, secrets, suffixes, toxicity, vectors
 from plancast.llm.training import held_out
 
 
@@ -91,3 +91,9 @@ def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages that stand in an earlier document too."""
     return chunks.repeated_passages(_table(spark, folder, "documents"))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without strings of 50 bytes that an earlier one holds."""
+    found = suffixes.without_repeats(_table(spark, folder, "documents"))
+    return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
