@@ -70,8 +70,11 @@ def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_colu
     without an id have none; of rows that repeat an id, none repeats another.
     """
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id is not null")
-    chunks = texts.mapInArrow(_chunks, "id long, digest long, start int, end int").repartition("digest")
-    owners = chunks.groupBy("digest").agg(F.min("id").alias("source"), F.max("id").alias("last")).where("source < last")
+    chunks = texts.mapInArrow(_chunks, "id long, digest long, start int, end int").where("digest is not null and id is not null").repartition("digest")
+    # Reading all columns here too lets both uses of the chunks share one shuffle.
+    read = F.max(F.greatest("start", "end")).alias("read")
+    owners = chunks.groupBy("digest").agg(F.min("id").alias("source"), F.max("id").alias("last"), read)
+    owners = owners.where("source < last and read is not null")
     repeats = saved(chunks.join(owners.select("digest", "source"), "digest").where("id > source"), "repeated-chunks")
     spans = repeats.groupBy("id").agg(F.array_sort(F.collect_set(F.struct("start", "end", "source"))).alias("spans"))
 

@@ -161,7 +161,7 @@ def similar_groups(
 
     # Tiles that more than one set falls into; most sets share none.
     dealt = filled.join(kept, ["id", "version"], "left_semi").select("id", F.explode("tiles").alias("tile"))
-    dealt = dealt.repartition("tile")
+    dealt = dealt.where("tile is not null").repartition("tile")
     leaders = dealt.groupBy("tile").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
     shared = saved(dealt.join(leaders.where("leader < last").select("tile", "leader"), "tile"), "tiles")
     ids = shared.select("id").distinct()

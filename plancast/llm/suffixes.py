@@ -164,8 +164,10 @@ def without_repeats(documents: DataFrame, id_column: str = "doc_id", text_column
     """
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     known = texts.where("id is not null")
-    rows = known.mapInArrow(_stretches, "id long, low int, digest long, start int, strings int").repartition("low")
-    shared = rows.groupBy("low").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b")
+    rows = known.mapInArrow(_stretches, "id long, low int, digest long, start int, strings int").where("low is not null").repartition("low")
+    # Reading all columns here too lets both uses of the rows share one shuffle.
+    read = F.max(F.greatest("digest", "start", "strings")).alias("read")
+    shared = rows.groupBy("low").agg(F.min("id").alias("a"), F.max("id").alias("b"), read).where("a < b and read is not null")
     rows = saved(rows.join(shared.select("low"), "low"), "shared-stretches")
     first = rows.groupBy("low", "digest").agg(F.min("id").alias("first"))
     several = first.groupBy("low").agg(F.count("*").alias("kinds")).where("kinds > 1")
