@@ -13,7 +13,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from plancast.llm import bpe, chunks, contamination, jaccard, licences, quality, secrets, toxicity, vectors
+from plancast.llm import bpe, chunks, contamination, jaccard, licences, quality, secrets, suffixes, toxicity, vectors
 
 WORDS = "amber birch cedar delta ember fjord grove heron inlet jetty kelp larch maple north otter pine quay reed".split()
 ODD = [(900, None), (901, ""), (902, " \n\t "), (903, "é😀 ß"), (904, "one two")]
@@ -151,3 +151,18 @@ def test_classifiers_on_held_out_rows(spark, data_dir):
     scored = toxicity.severity(scored, toxicity.train(documents, labels)).join(labels, "doc_id").where(held)
     right = scored.select(F.avg((F.col("good") == F.col("quality")).cast("int")), F.avg((F.round("toxic_probability") == labels.toxic).cast("int"))).first()
     assert right[0] > 0.97 and right[1] > 0.96
+
+
+def test_repeated_strings_are_removed(spark):
+    shared = passage(30, 30)
+    rows = [(1, passage(1) + shared), (2, shared[3:] + "é" + passage(2)), (3, passage(1) + shared), (4, "ab " * 60), (5, "ab " * 40), *ODD]
+    seen, expected = set(), {}
+    for i, text in rows[:5] + ODD:
+        data = (text or "").encode()
+        strings = [data[k : k + 50] for k in range(len(data) - 49)]
+        gone = {n for k, x in enumerate(strings) if x in seen for n in range(k, k + 50)}
+        seen.update(strings)
+        expected[i] = (len(data), len(gone), bytes(x for n, x in enumerate(data) if n not in gone))
+    got = suffixes.without_repeats(frame(spark, rows)).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, bytes(r.kept)) for r in got} == expected
+    assert suffixes.without_repeats(frame(spark, [])).count() == 0
