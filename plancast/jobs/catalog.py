@@ -1,0 +1,25 @@
+"""The loaded warehouse under table names that SQL users can query."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+from plancast import schemas
+from plancast.operators.calendar import calendar_dimension
+from plancast.sources.store import TableStore
+
+
+def publish_warehouse(spark: SparkSession, store: TableStore, database: str = "warehouse") -> None:
+    """Name the seven warehouse tables in ``database``, each as a view of its stored files.
+
+    The names last as long as the session's catalog: with a metastore, later applications
+    find them too; without one, call this again on the same folder.  Another load takes
+    effect when it is published.
+    """
+    if not store.exists("calendar"):
+        store.write("calendar", calendar_dimension(spark), "overwrite")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    for name in schemas.WAREHOUSE:
+        columns = ", ".join(f"`{c}`" for c in schemas.WAREHOUSE[name].fieldNames())
+        parts = [f"SELECT {columns} FROM parquet.`{e['path']}`" for e in store.manifest(name)["entries"]]
+        spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS {' UNION ALL '.join(parts)}")

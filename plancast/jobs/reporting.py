@@ -37,8 +37,8 @@ def report_frames(spark: SparkSession, raw: RawTables) -> dict[str, DataFrame]:
     pairs = reports.pair_totals(plans, raw.store_sales).checkpoint(eager=True)
     growth = reports.item_growth_totals(pairs, plans, by_plan=False)
     return {
-        "plan_vs_forecast": reports.forecast_report(store_totals, plans, by_cluster=False),
-        "cluster_plan_vs_forecast": reports.forecast_report(store_totals, plans, by_cluster=True),
+        "plan_vs_forecast": reports.forecast_report(store_totals, plans),
+        "cluster_plan_vs_forecast": reports.forecast_report(store_totals, plans, "cluster_descr"),
         "cluster_plan_vs_last_year": reports.cluster_last_year_totals(pairs, plans),
         "cluster_item_growth": growth.orderBy(
             F.col("cluster_descr").asc_nulls_last(), F.col("growth").desc_nulls_first()

@@ -96,20 +96,20 @@ def forecast_store_totals(plans: CurrentPlans, forecast: DataFrame) -> DataFrame
     )
 
 
-def forecast_report(store_totals: DataFrame, plans: CurrentPlans, by_cluster: bool) -> DataFrame:
-    """Plan (or plan and cluster) totals from ``forecast_store_totals``;
-    groups without a matched pair are left out, as is a NULL cluster name."""
-    if by_cluster:
-        joined = join_clusters(store_totals, plans.clusters.select("pid", "store_id", "cluster_descr"))
-        keys = ["pid", "cluster_descr"]
-        source = joined.where(F.col("cluster_descr").isNotNull())
+def forecast_report(store_totals: DataFrame, plans: CurrentPlans, cluster: str | None = None) -> DataFrame:
+    """Totals per plan, or per plan and ``cluster`` column, from ``forecast_store_totals``;
+    groups without a matched pair are left out, as is a NULL cluster."""
+    if cluster:
+        joined = join_clusters(store_totals, plans.clusters.select("pid", "store_id", cluster))
+        keys = ["pid", cluster]
+        source = joined.where(F.col(cluster).isNotNull())
     else:
         keys = ["pid"]
         source = store_totals
     per_key = source.groupBy(*keys).agg(
         F.sum("planned").alias("planned"), F.sum("forecast").alias("forecast"), F.sum("pairs").alias("pairs")
     )
-    cols = ["pid", "plan_descr"] + (["cluster_descr"] if by_cluster else [])
+    cols = ["pid", "plan_descr"] + ([cluster] if cluster else [])
     return (
         per_key.where(F.col("pairs") > 0)
         .join(plans.labels(), "pid")
@@ -121,21 +121,26 @@ def forecast_report(store_totals: DataFrame, plans: CurrentPlans, by_cluster: bo
     )
 
 
-def _forecast_report(plans: CurrentPlans, forecast: DataFrame, by_cluster: bool) -> DataFrame:
-    return forecast_report(forecast_store_totals(plans, forecast), plans, by_cluster)
+def _forecast_report(plans: CurrentPlans, forecast: DataFrame, cluster: str | None = None) -> DataFrame:
+    return forecast_report(forecast_store_totals(plans, forecast), plans, cluster)
 
 
 def plan_vs_forecast(raw: RawTables) -> DataFrame:
     """Per current plan: planned sales over all its rows against the forecast of
     the cells it plans.  Plans with no forecast match are absent, as in the
     inner join that defines the report; a forecast total of only NULLs is NULL."""
-    return _forecast_report(current_plans(raw), raw.forecast, by_cluster=False)
+    return _forecast_report(current_plans(raw), raw.forecast)
 
 
 def cluster_plan_vs_forecast(raw: RawTables) -> DataFrame:
     """``plan_vs_forecast`` per current plan and store-cluster name (exact text;
     a NULL name is left out)."""
-    return _forecast_report(current_plans(raw), raw.forecast, by_cluster=True)
+    return _forecast_report(current_plans(raw), raw.forecast, "cluster_descr")
+
+
+def plan_vs_forecast_by_cluster_id(raw: RawTables) -> DataFrame:
+    """``plan_vs_forecast`` per current plan and cluster id, whatever the cluster's name."""
+    return _forecast_report(current_plans(raw), raw.forecast, "cluster_id")
 
 
 def weekly_plan_vs_forecast(raw: RawTables) -> DataFrame:

@@ -20,10 +20,21 @@ from pyspark.sql import functions as F
 from plancast.config import fresh_work_dir
 from plancast.jobs import duplicates, ingest, reporting
 from plancast.jobs import audit as audit_job
-from plancast.plans import dashboard, planning, quality, reports
+from plancast.jobs.catalog import publish_warehouse
+from plancast.plans import coverage, dashboard, planning, quality, reports
 from plancast.sources.store import TableStore
 from plancast.sources.tables import read_raw_tables
 
+#: Planned sales per month, plan and cluster, over the published warehouse tables.
+MONTHLY_PLANS = """
+SELECT c.monthid, d.pid, k.cluster_descr, COUNT(*) AS plan_rows, SUM(s.planned_sales) AS planned
+FROM plansales s
+JOIN plandigest d ON s.pid = d.pid
+JOIN plancluster k ON s.pid = k.pid AND s.store_id = k.store_id
+JOIN calendar c ON s.date = c.date
+GROUP BY c.monthid, d.pid, k.cluster_descr
+"""
+
 
 def _raw(spark: SparkSession, folder: str):
     return read_raw_tables(spark, folder)
@@ -83,6 +94,10 @@ def cluster_plan_vs_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return reports.cluster_plan_vs_forecast(_raw(spark, folder))
 
 
+def plan_vs_forecast_by_cluster_id(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.plan_vs_forecast_by_cluster_id(_raw(spark, folder))
+
+
 def weekly_plan_vs_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return reports.weekly_plan_vs_forecast(_raw(spark, folder))
 
@@ -139,6 +154,23 @@ def forecast_vs_actuals(spark: SparkSession, folder: str) -> DataFrame:
     return reports.forecast_vs_actuals(_raw(spark, folder))
 
 
+# coverage and accuracy -------------------------------------------------------
+def plan_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return coverage.plan_coverage_gaps(_raw(spark, folder))
+
+
+def stores_missing_from_plans(spark: SparkSession, folder: str) -> DataFrame:
+    return coverage.stores_missing_from_plans(_raw(spark, folder), spark.read.parquet(f"{folder}/stores.parquet"))
+
+
+def forecast_bias_by_cluster(spark: SparkSession, folder: str) -> DataFrame:
+    return coverage.forecast_bias_by_cluster(_raw(spark, folder))
+
+
+def plan_version_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    return coverage.plan_version_accuracy(_raw(spark, folder))
+
+
 # dashboard -------------------------------------------------------------------
 def dashboard_chart_series(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.dashboard_chart_series(_raw(spark, folder))
@@ -227,6 +259,17 @@ def load_audit(spark: SparkSession, folder: str, out: str | None = None) -> Data
     return audit_job.load_audit(spark, _raw(spark, folder), TableStore(spark, f"{store.root}/warehouse"), store)
 
 
+def sql_on_loaded_warehouse(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load the warehouse, name its tables, and total the plans per month and cluster in
+    SQL from a session of its own."""
+    store = _store(spark, out, "warehouse")
+    ingest.ingest_quarantine(spark, _raw(spark, folder), store)
+    publish_warehouse(spark, store)
+    later = spark.newSession()
+    later.sql("USE warehouse")
+    return later.sql(MONTHLY_PLANS)
+
+
 def register_report_views(spark: SparkSession, folder: str) -> DataFrame:
     """Register the warehouse relations and the two derived report relations
     as temporary views, then query one of them in SQL."""
