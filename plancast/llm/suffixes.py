@@ -25,6 +25,8 @@ LENGTH, GRAM = 50, 24
 #: Strings that one stretch holds at most.
 MOST = LENGTH - GRAM + 1
 SHARD_ROWS = 16_384
+#: A stretch's start times this, plus its number of strings, is its place: one number to shuffle.
+PLACE = 64
 
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -34,7 +36,7 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             sums = prefix_hash(data, CASED)
             at = np.arange(len(data) - GRAM + 1)
-            low = (span_hash(sums, at, at + GRAM) >> np.uint64(33)).astype(np.int32)
+            low = (span_hash(sums, at, at + GRAM) >> np.uint64(16)).astype(np.int64)
             for width in (1, 2, 4, 8):
                 low = np.minimum(low[:-width], low[width:])
             low = np.minimum(low[: len(data) - LENGTH + 1], low[MOST - 16 :])
@@ -53,9 +55,9 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).take(pa.array(first + row[starts])), pa.array(low[starts]), pa.array(digest.view(np.int64)),
-                    pa.array((starts - offsets[row[starts]]).astype(np.int32)), pa.array((ends - starts).astype(np.int32)),
+                    pa.array((starts - offsets[row[starts]]) * PLACE + ends - starts),
                 ],
-                ["id", "low", "digest", "start", "strings"],
+                ["id", "low", "digest", "place"],
             )
 
 
@@ -150,7 +152,7 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ids.append(id_), at.append(x["start"]), size.append(x["low"])
                 found.append(data[x["start"] : x["start"] + x["strings"] + LENGTH - 1])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(ids, pa.int64()), pa.array(size, pa.int32()), pa.array(at, pa.int32()), pa.array(found, pa.binary())],
+            [pa.array(ids, pa.int64()), pa.array(size, pa.int64()), pa.array(at, pa.int32()), pa.array(found, pa.binary())],
             ["id", "low", "start", "bytes"],
         )
 
@@ -164,11 +166,13 @@ def without_repeats(documents: DataFrame, id_column: str = "doc_id", text_column
     """
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     known = texts.where("id is not null")
-    rows = known.mapInArrow(_stretches, "id long, low int, digest long, start int, strings int").where("low is not null").repartition("low")
+    rows = known.mapInArrow(_stretches, "id long, low long, digest long, place long").where("low is not null").repartition("low")
     # Reading all columns here too lets both uses of the rows share one shuffle.
-    read = F.max(F.greatest("digest", "start", "strings")).alias("read")
+    read = F.max(F.greatest("digest", "place")).alias("read")
     shared = rows.groupBy("low").agg(F.min("id").alias("a"), F.max("id").alias("b"), read).where("a < b and read is not null")
-    rows = saved(rows.join(shared.select("low"), "low"), "shared-stretches")
+    start, strings = (F.col("place") / PLACE).cast("int"), (F.col("place") % PLACE).cast("int")
+    rows = rows.join(shared.select("low"), "low").select("id", "low", "digest", start.alias("start"), strings.alias("strings"))
+    rows = saved(rows, "shared-stretches")
     first = rows.groupBy("low", "digest").agg(F.min("id").alias("first"))
     several = first.groupBy("low").agg(F.count("*").alias("kinds")).where("kinds > 1")
     first = first.join(several, "low", "left")
@@ -178,7 +182,7 @@ def without_repeats(documents: DataFrame, id_column: str = "doc_id", text_column
     wanted = rows.where("id = first and kinds > 1")
     shards = wanted.count() // SHARD_ROWS + 1
     wanted = wanted.groupBy("id").agg(F.collect_list(F.struct("low", "start", "strings")).alias("wanted"))
-    cut = known.join(wanted, "id").mapInArrow(_cut_out, "id long, low int, start int, bytes binary")
+    cut = known.join(wanted, "id").mapInArrow(_cut_out, "id long, low long, start int, bytes binary")
     cut = cut.groupBy(F.pmod(F.hash("low"), F.lit(shards)).alias("shard"))
     partly = cut.applyInArrow(_first_holders, "id long, start int, end int")
     spans = whole.union(partly).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
