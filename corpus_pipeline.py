@@ -50,11 +50,12 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def tokenise(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text again."""
-    ranks = bpe.read_ranks()
-    encode, decode = bpe.encoder(spark, ranks), bpe.decoder(spark, ranks)
-    tokens = docs.select("doc_id", "lang", "source", "text", encode("text").alias("tokens"))
-    whole = decode("tokens") == F.coalesce("text", F.lit(""))
-    return tokens.select("doc_id", "lang", "source", "tokens", F.size("tokens").alias("n_tokens"), whole.alias("round_trip"))
+    both_ways = bpe.round_trip(spark, bpe.read_ranks())
+    tokens = docs.select("doc_id", "lang", "source", "text", both_ways("text").alias("t"))
+    whole = F.col("t.decoded") == F.coalesce("text", F.lit(""))
+    return tokens.select(
+        "doc_id", "lang", "source", F.col("t.ids").alias("tokens"), F.size("t.ids").alias("n_tokens"), whole.alias("round_trip")
+    )
 
 
 STAGES = [

@@ -20,6 +20,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -183,27 +184,49 @@ def decoded(tokens: dict[int, bytes], ids: np.ndarray) -> str:
     return "".join(text) + reader.decode(b"", True)
 
 
+def _known_pieces(key: int, shared: Broadcast) -> _Pieces:
+    """The tables of this Python process for a vocabulary, built when first used."""
+    pieces = _encoders.get(key)
+    if pieces is None:
+        _encoders.clear()
+        gc.set_threshold(1_000_000)  # the tables are large and hold no cycles
+        pieces = _encoders[key] = _Pieces(Transducer(shared.value))
+    return pieces
+
+
+def _lists(rows: list[np.ndarray]) -> pa.ListArray:
+    offsets = np.cumsum([0, *map(len, rows)])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *rows])))
+
+
 def encoder(spark: SparkSession, ranks: dict[bytes, int]):
     """A function from a text column to its token ids; null and empty texts have none."""
     shared, key = spark.sparkContext.broadcast(ranks), hash(frozenset(ranks.items()))
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        pieces = _encoders.get(key)
-        if pieces is None:
-            _encoders.clear()
-            gc.set_threshold(1_000_000)  # the tables are large and hold no cycles
-            pieces = _encoders[key] = _Pieces(Transducer(shared.value))
-        rows = [token_ids(pieces, text.as_py() or "") for text in texts]
-        offsets = np.cumsum([0, *map(len, rows)])
-        return pa.ListArray.from_arrays(
-            pa.array(offsets, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *rows]))
-        )
+        pieces = _known_pieces(key, shared)
+        return _lists([token_ids(pieces, text.as_py() or "") for text in texts])
 
     # Else Spark would run it again for every use of its result.
     return encode.asNondeterministic()
 
 
+def round_trip(spark: SparkSession, ranks: dict[bytes, int]):
+    """A function from a text column to its token ids (``ids``) and the text decoded from
+    them (``decoded``), with one Python process and one set of tables for both ways."""
+    shared, key = spark.sparkContext.broadcast(ranks), hash(frozenset(ranks.items()))
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        pieces = _known_pieces(key, shared)
+        rows = [token_ids(pieces, text.as_py() or "") for text in texts]
+        back = pa.array([decoded(pieces.transducer.tokens, ids) for ids in rows], pa.string())
+        return pa.StructArray.from_arrays([_lists(rows), back], ["ids", "decoded"])
+
+    return there_and_back.asNondeterministic()
+
+
 def decoder(spark: SparkSession, ranks: dict[bytes, int]):
     """A function from a column of token ids to text; null reads as no tokens."""
     shared = spark.sparkContext.broadcast({rank: token for token, rank in ranks.items()})

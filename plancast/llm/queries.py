@@ -36,14 +36,13 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_pair_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, with digests of its token ids and of the text decoded from them."""
-    ranks = bpe.read_ranks()
-    encode, decode = bpe.encoder(spark, ranks), bpe.decoder(spark, ranks)
-    tokens = _table(spark, folder, "documents").select("doc_id", encode("text").alias("ids"))
+    both_ways = bpe.round_trip(spark, bpe.read_ranks())
+    tokens = _table(spark, folder, "documents").select("doc_id", both_ways("text").alias("t")).select("doc_id", "t.*")
     return tokens.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(bpe.digits(F.col("ids")), 256).alias("ids_sha256"),
-        F.sha2(decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
