@@ -144,6 +144,25 @@ def test_vector_groups_match_all_pairs(spark):
     assert all(got[i].n_links == 0 and got[i].component_id == i for i in range(900, 905))
 
 
+def test_large_groups_of_near_copies_keep_their_links(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "ROWS_PER_CENTRE", 20)
+    pick = np.random.default_rng(2)
+    unit = pick.normal(size=(2400, 64))
+    # Two large groups, one looser than the other, and pairs.
+    unit[:500] = unit[0] + 0.22 * unit[:500]
+    unit[500:900] = unit[500] + 0.08 * unit[500:900]
+    unit[1000:1200] = unit[1200:1400] + 0.3 * unit[1000:1200]
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    rows = spark.createDataFrame([(i, x.tolist(), 1) for i, x in enumerate(unit)], "vec_id long, embedding array<double>, label int")
+    found = vectors.near_identical(rows)
+    got = {r.vec_id: r.n_links for r in found.collect()}
+    exact = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+    assert all(got[i] <= exact[i] for i in got) and sum(got.values()) > 0.99 * exact.sum()
+    assert sum(got[i] for i in range(1000, 1400)) > 0.95 * exact[1000:1400].sum() > 300
+    sampled = range(0, 2400, 100)
+    assert vectors.recall(rows, found) == pytest.approx(sum(got[i] for i in sampled) / sum(exact[i] for i in sampled))
+
+
 def test_classifiers_on_held_out_rows(spark, data_dir):
     documents, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
     held = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
