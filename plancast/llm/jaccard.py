@@ -219,11 +219,21 @@ def similar_groups(
 def without_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The documents that are first in their group, with all their columns.
 
-    Rows that repeat an id are reduced to one of them.
+    Rows without an id stay.  Every distinct text of a repeated id is a document of its
+    own; of rows that repeat both, one stays.
     """
-    groups = similar_groups(documents, id_column, text_column)
-    ids = groups.groupBy(id_column).agg(F.min("component_id").alias("component_id"), F.count("*").alias("rows"))
-    ids = saved(ids.where(F.col(id_column) == F.col("component_id")).select(id_column, "rows"), "kept")
-    once = documents.join(ids.where("rows = 1"), id_column, "left_semi")
-    repeated = documents.join(ids.where("rows > 1"), id_column, "left_semi").dropDuplicates([id_column])
-    return once.unionByName(repeated)
+    id_, version = F.col(id_column), F.xxhash64(text_column)
+    known = documents.where(id_.isNotNull())
+    repeated = known.groupBy(id_column).agg(F.count("*").alias("rows"), F.min(version).alias("_first")).where("rows > 1")
+    repeated = saved(repeated.select(id_column, "_first"), "repeated-ids")
+    # The first text keeps the id; the others get numbers above usual ids.
+    other = F.lit(1 << 62) + F.pmod(F.xxhash64(id_column, text_column), F.lit(1 << 62))
+    number = F.when(version == F.col("_first"), id_.cast("long")).otherwise(other)
+    again = known.join(repeated, id_column).withColumn("_number", number).drop("_first")
+    once = known.join(repeated, id_column, "left_anti")
+    texts = once.select(id_.cast("long").alias("_number"), text_column).union(again.select("_number", text_column))
+    groups = similar_groups(texts, "_number", text_column)
+    kept = saved(groups.where("_number = component_id").select("_number").distinct(), "kept")
+    once = once.join(kept, id_.cast("long") == kept["_number"], "left_semi")
+    again = again.join(kept, "_number", "left_semi").dropDuplicates(["_number"])
+    return once.unionByName(again.drop("_number")).unionByName(documents.where(id_.isNull()))

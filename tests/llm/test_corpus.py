@@ -55,6 +55,13 @@ def test_one_row_stays_of_each_group(spark):
     assert sorted(r.doc_id for r in kept) == [1, 3, 4]
 
 
+def test_rows_without_an_id_and_texts_of_a_repeated_id_stay(spark):
+    rows = [(None, passage(1)), (None, passage(1)), (1, passage(1)), (2, passage(1)), (2, passage(2)), (2, passage(3)), (2, passage(3))]
+    kept = jaccard.without_near_duplicates(frame(spark, rows)).collect()
+    expected = [(None, passage(1)), (None, passage(1)), (1, passage(1)), (2, passage(2)), (2, passage(3))]
+    assert [r.doc_id for r in kept].count(None) == 2 and sorted(r.text for r in kept) == sorted(t for _, t in expected)
+
+
 @pytest.mark.parametrize("operator", [jaccard.similar_groups, jaccard.without_near_duplicates, chunks.repeated_passages])
 def test_empty_tables(spark, operator):
     assert operator(frame(spark, [])).count() == 0
