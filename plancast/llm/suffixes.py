@@ -6,7 +6,9 @@ hash, and only stretches whose hash occurs in several documents go on.  A stretc
 an earlier document holds whole is a repeat as it is.  The first copies of the others
 are dealt to shards by their hash, and each shard's suffix array brings equal strings
 together: suffixes are classified, the leftmost smaller ones are sorted, the rest is
-induced from them, and neighbours are compared over their common prefix.
+induced from them, and neighbours are compared over their common prefix.  A hash with
+more different stretches than a shard holds is split into its strings instead, whose
+first holders an aggregate finds.
 """
 
 from __future__ import annotations
@@ -157,6 +159,16 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _later_holders(cut: DataFrame) -> DataFrame:
+    """Every string of the stretches that a document with a smaller id holds too."""
+    strings = cut.select("id", "start", "bytes", F.explode(F.sequence(F.lit(0), F.length("bytes") - LENGTH)).alias("at"))
+    strings = strings.select("id", (F.col("start") + F.col("at")).alias("start"), F.expr(f"substring(bytes, at + 1, {LENGTH})").alias("string"))
+    strings = saved(strings, "common-strings")
+    least = strings.groupBy("string").agg(F.min("id").alias("least"), F.max("id").alias("last")).where("least < last")
+    later = strings.join(least, "string").where("id > least")
+    return later.select("id", "start", (F.col("start") + LENGTH).alias("end"))
+
+
 def without_repeats(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Every document's bytes without the strings that a document with a smaller id holds.
 
@@ -179,12 +191,18 @@ def without_repeats(documents: DataFrame, id_column: str = "doc_id", text_column
     rows = saved(rows.join(first, ["low", "digest"]), "first-stretches")
     whole = rows.where("id > first").select("id", "start", (F.col("start") + F.col("strings") + LENGTH - 1).alias("end"))
 
+    def cut(wanted: DataFrame) -> DataFrame:
+        wanted = wanted.groupBy("id").agg(F.collect_list(F.struct("low", "start", "strings")).alias("wanted"))
+        return known.join(wanted, "id").mapInArrow(_cut_out, "id long, low long, start int, bytes binary")
+
     wanted = rows.where("id = first and kinds > 1")
-    shards = wanted.count() // SHARD_ROWS + 1
-    wanted = wanted.groupBy("id").agg(F.collect_list(F.struct("low", "start", "strings")).alias("wanted"))
-    cut = known.join(wanted, "id").mapInArrow(_cut_out, "id long, low long, start int, bytes binary")
-    cut = cut.groupBy(F.pmod(F.hash("low"), F.lit(shards)).alias("shard"))
-    partly = cut.applyInArrow(_first_holders, "id long, start int, end int")
+    common = F.col("kinds") > SHARD_ROWS
+    n_common, n_others = wanted.agg(F.count_if(common), F.count_if(~common)).first()
+    shards = n_others // SHARD_ROWS + 1
+    others = cut(wanted.where(~common)).groupBy(F.pmod(F.hash("low"), F.lit(shards)).alias("shard"))
+    partly = others.applyInArrow(_first_holders, "id long, start int, end int")
+    if n_common:
+        partly = partly.union(_later_holders(cut(wanted.where(common))))
     spans = whole.union(partly).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

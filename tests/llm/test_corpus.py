@@ -192,3 +192,23 @@ def test_repeated_strings_are_removed(spark):
     got = suffixes.without_repeats(frame(spark, rows)).collect()
     assert {r.doc_id: (r.n_bytes, r.n_removed, bytes(r.kept)) for r in got} == expected
     assert suffixes.without_repeats(frame(spark, [])).count() == 0
+
+
+def test_a_line_of_many_documents_is_split(spark, monkeypatch):
+    monkeypatch.setattr(suffixes, "SHARD_ROWS", 8)
+    sorted_by_array = suffixes._first_holders
+
+    def bounded(table):
+        assert len(table) < 40
+        return sorted_by_array(table)
+
+    monkeypatch.setattr(suffixes, "_first_holders", bounded)
+    line = passage(31, 9)[:64]
+    rows = [(i, passage(100 + i, 12) + line + passage(200 + i, 12)) for i in range(60)]
+    got = {r.doc_id: r for r in suffixes.without_repeats(frame(spark, rows)).collect()}
+    seen = set()
+    for i, text in rows:
+        strings = [text[k : k + 50] for k in range(len(text) - 49)]
+        gone = {n for k, x in enumerate(strings) if x in seen for n in range(k, k + 50)}
+        seen.update(strings)
+        assert (got[i].n_removed, got[i].n_spans, got[i].kept.decode()) == (len(gone), int(i > 0), "".join(c for n, c in enumerate(text) if n not in gone))
