@@ -112,6 +112,19 @@ def test_random_tokens_are_found_and_words_are_not(spark):
     assert {r.doc_id for r in found} <= set(range(20)) and len(found) >= 17
 
 
+def test_random_keys_of_one_case_are_found(spark):
+    # Made-up keys.
+    pick = random.Random(4)
+    keys = ["".join(pick.choice(letters + "0123456789") for _ in range(n)) for letters in ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ") for n in (40, 64, 100, 128) for _ in range(10)]
+    documents = frame(spark, [(k, f"value {key} end") for k, key in enumerate(keys)])
+    found = secrets.with_secrets(documents, secrets.random_limits(documents)).where(F.size("secrets") > 0).collect()
+    # At 40 characters some show too few changes between letters and digits to be told from names.
+    got = [sum(k <= r.doc_id < k + 10 for r in found) for k in range(0, 80, 10)]
+    assert min(got) >= 5 and min(got[1:4] + got[5:]) >= 9
+    judged = documents.select(F.split("text", " ")[1].alias("key")).where(secrets._evidence(F.col("key")) > 0)
+    assert judged.count() >= 76
+
+
 def test_leaks_tolerate_replaced_words(spark):
     item = passage(20, 40)
     changed = item.split()
