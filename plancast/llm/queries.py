@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plancast.llm import bpe, chunks, contamination, jaccard, licences, quality, secrets, suffixes, toxicity, vectors
+from plancast.llm import (
+    alignment, bpe, chunks, contamination, jaccard, licences, neighbours, quality, secrets, suffixes, toxicity, vectors,
+)
 from plancast.llm.training import held_out
 
 
@@ -96,3 +98,14 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of every document without strings of 50 bytes that an earlier one holds."""
     found = suffixes.without_repeats(_table(spark, folder, "documents"))
     return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth one."""
+    vectors = _table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary correspond in every document."""
+    return alignment.alignment_report(_table(spark, folder, "documents"))
