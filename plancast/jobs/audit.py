@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from plancast.jobs.ingest import load_warehouse, outcomes_frame
 from plancast.plans import quality
-from plancast.sources.store import TableStore
 from plancast.sources.tables import RawTables
+from plancast.sources.warehouse import Warehouse
 
 AUDIT = "load_audit"
 
@@ -25,7 +25,7 @@ def _long(df: DataFrame, check: str, table: str, subject: str | None, metrics: l
     ).select("check", "table_name", "subject", "m.metric", "m.value")
 
 
-def audit_rows(spark: SparkSession, raw: RawTables, outcomes: DataFrame) -> DataFrame:
+def audit_rows(raw: RawTables, outcomes: DataFrame) -> DataFrame:
     """One long table of this run's checks: ``check, table_name, subject, metric, value``."""
     parts = [
         _long(quality.profile_columns(raw), "profile", "table_name", "column_name", ["data_type", "rows", "non_null"]),
@@ -40,16 +40,17 @@ def audit_rows(spark: SparkSession, raw: RawTables, outcomes: DataFrame) -> Data
     return out
 
 
-def load_audit(spark: SparkSession, raw: RawTables, warehouse: TableStore, history: TableStore,
-               run_id: str | None = None) -> DataFrame:
-    """Run an all-or-nothing load and append its audit rows to the history
-    table; returns the rows appended by this run."""
+def load_audit(spark: SparkSession, raw: RawTables, warehouse: Warehouse, run_id: str | None = None) -> DataFrame:
+    """Run an all-or-nothing load and append its audit rows to the warehouse's history.
+
+    The loaded tables were counted while they were written.  Returns the rows appended by
+    this run.
+    """
     run_id = run_id or uuid.uuid4().hex
-    outcomes = outcomes_frame(
-        spark, load_warehouse(spark, raw, warehouse, "all_or_nothing", run_id), "all_or_nothing"
-    )
-    rows = audit_rows(spark, raw, outcomes).select(
-        F.lit(run_id).alias("run_id"), F.current_timestamp().alias("run_at"), "*"
-    )
-    history.write(AUDIT, rows, "append", meta={"run": run_id})
-    return history.read(AUDIT).where(F.col("run_id") == run_id)
+    outcomes = outcomes_frame(spark, load_warehouse(spark, raw, warehouse, "all_or_nothing", run_id), "all_or_nothing")
+    rows = audit_rows(raw, outcomes).select(F.lit(run_id).alias("run_id"), F.current_timestamp().alias("run_at"), "*")
+    if warehouse.exists(AUDIT):
+        warehouse.append(AUDIT, rows)
+    else:
+        warehouse.replace(AUDIT, rows)
+    return warehouse.read(AUDIT).where(F.col("run_id") == run_id)

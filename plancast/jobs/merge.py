@@ -12,42 +12,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plancast.operators.versions import current_exports, current_rows
-from plancast.sources.store import TableStore
+from plancast.sources.warehouse import Warehouse
 
 VERSIONS = "plan_versions"
 ROWS = "plan_rows"
 
 
-def _pids(df: DataFrame) -> set[str]:
-    # Export ids are a dimension: one per plan version.
-    return {r.pid for r in df.select("pid").where(F.col("pid").isNotNull()).distinct().collect()}
-
-
-def load_plan_batch(store: TableStore, digest: DataFrame, plan_sales: DataFrame) -> None:
+def load_plan_batch(warehouse: Warehouse, digest: DataFrame, plan_sales: DataFrame) -> None:
     """First load: current exports chosen within the batch, with their plan rows."""
     current = current_exports(digest)
-    store.replace_partitions(ROWS, current_rows(plan_sales, current), "pid")
-    store.write(VERSIONS, current.select(*digest.columns), "overwrite")
+    warehouse.replace(ROWS, current_rows(plan_sales, current), ["pid"])
+    warehouse.replace(VERSIONS, current.select(*digest.columns))
 
 
-def merge_plan_versions(store: TableStore, digest: DataFrame, plan_sales: DataFrame) -> None:
+def merge_plan_versions(warehouse: Warehouse, digest: DataFrame, plan_sales: DataFrame) -> None:
     """Merge a batch of newly arrived exports: rows of superseded exports are
     removed, rows of new current exports added, each occurrence kept.
     Rerunning a merge that stopped part way gives the same tables."""
-    stored = store.read(VERSIONS)
-    current = current_exports(stored.unionByName(digest.select(*stored.columns)))
-    stored_pids, current_pids = _pids(stored), _pids(current)
-    superseded = sorted(stored_pids - current_pids)
-    arriving = current.where(~F.col("pid").isin(*stored_pids)) if stored_pids else current
-    store.replace_partitions(ROWS, current_rows(plan_sales, arriving), "pid", drop_values=superseded)
-    store.write(VERSIONS, current, "overwrite")
-
-
-def stored_plan_totals(store: TableStore) -> DataFrame:
+    known = warehouse.read(VERSIONS)
+    current = current_exports(known.unionByName(digest.select(*known.columns)))
+    arriving = current.join(known.select("pid"), "pid", "left_anti")
+    folder = warehouse.new_folder(ROWS)
+    warehouse.write(folder, current_rows(plan_sales, arriving), ["pid"])
+    written = warehouse.written_partitions(folder, "pid")
+    # One partition per plan: the catalog lists them, and so can the driver.
+    stored = {part["pid"] for part in warehouse.partitions(ROWS)}
+    wanted = {r.pid for r in current.select("pid").collect()}
+    warehouse.add_partitions(ROWS, [({"pid": pid}, path) for pid, path in written.items() if pid not in stored])
+    warehouse.drop_partitions(ROWS, [{"pid": pid} for pid in sorted(stored - wanted)])
+    warehouse.replace(VERSIONS, current.select(*known.columns))
+
+
+def stored_plan_totals(warehouse: Warehouse) -> DataFrame:
     """Rows and exact planned total per stored export, with its plan name."""
-    totals = store.read(ROWS).groupBy("pid").agg(
+    totals = warehouse.read(ROWS).groupBy("pid").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("planned_sales").cast("decimal(38,10)").alias("planned_total")
     )
-    return totals.join(store.read(VERSIONS).select("pid", "plan_descr"), "pid").select(
+    return totals.join(warehouse.read(VERSIONS).select("pid", "plan_descr"), "pid").select(
         "pid", "plan_descr", "rows", "planned_total"
     )

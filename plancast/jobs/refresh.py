@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from plancast.operators.versions import current_exports
 from plancast.plans import reports
-from plancast.sources.store import TableStore
 from plancast.sources.tables import RawTables
+from plancast.sources.warehouse import Warehouse
 
 REPORTED = "reported_exports"
 REPORTS = {
@@ -17,7 +17,7 @@ REPORTS = {
 }
 
 
-def refresh_forecast_reports(store: TableStore, arrived: RawTables) -> None:
+def refresh_forecast_reports(warehouse: Warehouse, arrived: RawTables) -> None:
     """Take newly arrived exports into both stored forecast reports.
 
     Only exports that became current are computed; rows of superseded ones go, and all
@@ -25,21 +25,21 @@ def refresh_forecast_reports(store: TableStore, arrived: RawTables) -> None:
     from those of the first.  The list of reported exports is written last, so a refresh
     that stopped part way can be run again.
     """
-    later = store.exists(REPORTED)
+    later = warehouse.exists(REPORTED)
     digest = arrived.plan_digest
-    known = store.read(REPORTED) if later else digest.limit(0)
+    known = warehouse.read(REPORTED) if later else digest.limit(0)
     current = current_exports(known.unionByName(digest))
     fresh = current.join(known.select("pid"), "pid", "left_anti").select(*digest.columns)
     same = current.join(known.select("pid"), "pid", "left_semi").select("pid")
     for name, report in REPORTS.items():
         rows = report(arrived.with_tables(plan_digest=fresh)).withColumn("recomputed", F.lit(later))
-        if store.exists(name):
-            rows = store.read(name).join(same, "pid", "left_semi").select(*rows.columns).union(rows)
-        store.write(name, rows, "overwrite")
-    store.write(REPORTED, current.select(*digest.columns), "overwrite")
+        if warehouse.exists(name):
+            rows = warehouse.read(name).join(same, "pid", "left_semi").select(*rows.columns).union(rows)
+        warehouse.replace(name, rows)
+    warehouse.replace(REPORTED, current.select(*digest.columns))
 
 
-def stored_forecast_reports(store: TableStore) -> DataFrame:
+def stored_forecast_reports(warehouse: Warehouse) -> DataFrame:
     """The rows of both stored reports; those of whole plans have no cluster name."""
-    plans, clusters = (store.read(name) for name in REPORTS)
+    plans, clusters = (warehouse.read(name) for name in REPORTS)
     return clusters.unionByName(plans.withColumn("cluster_descr", F.lit(None).cast("string")))

@@ -3,65 +3,41 @@
 from __future__ import annotations
 
 import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plancast.config import ensure_checkpoint_dir
+from plancast.config import CALENDAR_END
+from plancast.functions.dates import next_date
 from plancast.jobs.ingest import load_warehouse, warehouse_tables
 from plancast.operators.calendar import calendar_dimension
 from plancast.plans import reports
-from plancast.sources.store import TableStore
 from plancast.sources.tables import RawTables
+from plancast.sources.warehouse import Warehouse
 
-REPORTS = (
-    "plan_vs_forecast",
-    "cluster_plan_vs_forecast",
-    "cluster_plan_vs_last_year",
-    "cluster_item_growth",
-    "top_growth_items",
-)
 
-
-def report_frames(spark: SparkSession, raw: RawTables) -> dict[str, DataFrame]:
-    """The five reports, sharing their two expensive intermediates.
-
-    The plan-forecast totals per (pid, store) feed both forecast reports, and
-    the week-pair totals per (pid, store, item) feed the three last-year
-    reports; each is checkpointed once to the shared folder, so the facts are
-    scanned and joined once for all five reports.
-    """
-    ensure_checkpoint_dir(spark)
-    plans = reports.current_plans(raw)
-    store_totals = reports.forecast_store_totals(plans, raw.forecast).checkpoint(eager=True)
-    pairs = reports.pair_totals(plans, raw.store_sales).checkpoint(eager=True)
-    growth = reports.item_growth_totals(pairs, plans, by_plan=False)
-    return {
-        "plan_vs_forecast": reports.forecast_report(store_totals, plans),
-        "cluster_plan_vs_forecast": reports.forecast_report(store_totals, plans, "cluster_descr"),
-        "cluster_plan_vs_last_year": reports.cluster_last_year_totals(pairs, plans),
-        "cluster_item_growth": growth.orderBy(
-            F.col("cluster_descr").asc_nulls_last(), F.col("growth").desc_nulls_first()
-        ),
-        "top_growth_items": reports.top_growth(growth, "any_max"),
-    }
-
-
-def report_job(spark: SparkSession, raw: RawTables, store: TableStore) -> DataFrame:
-    """Compute the five reports and commit each as a table of its name,
+def report_job(spark: SparkSession, raw: RawTables, warehouse: Warehouse) -> DataFrame:
+    """Compute the five reports and store each as a table of its name,
     replacing earlier results; an empty report is stored with its columns.
-    Returns one row per report with its row count."""
-    counts = []
-    for name, frame in report_frames(spark, raw).items():
-        store.write(name, frame, "overwrite")
-        counts.append((name, store.read(name).count()))
+    Returns one row per report with its row count, taken while it was written."""
+    counts = [(name, warehouse.replace(name, frame)) for name, frame in reports.report_frames(raw).items()]
     return spark.createDataFrame(counts, "report string, rows bigint")
 
 
-def warehouse_refresh(spark: SparkSession, raw: RawTables, store: TableStore, run_id: str | None = None) -> DataFrame:
+def add_calendar(warehouse: Warehouse, end: date = CALENDAR_END) -> None:
+    """Store the calendar, one row per day up to ``end``; one that ends earlier is continued."""
+    if not warehouse.exists("calendar"):
+        warehouse.replace("calendar", calendar_dimension(warehouse.spark, end=end))
+        return
+    missing = warehouse.read("calendar").agg(next_date(F.max("date")).alias("day")).first().day
+    if missing <= end:
+        warehouse.append("calendar", calendar_dimension(warehouse.spark, missing, end))
+
+
+def warehouse_refresh(spark: SparkSession, raw: RawTables, warehouse: Warehouse, run_id: str | None = None) -> DataFrame:
     """Build the calendar if absent, load the warehouse row by row, then
     compute and store all reports from the loaded tables."""
-    if not store.exists("calendar"):
-        store.write("calendar", calendar_dimension(spark), "overwrite")
-    load_warehouse(spark, raw, store, "quarantine", run_id or uuid.uuid4().hex)
-    return report_job(spark, warehouse_tables(store), store)
+    add_calendar(warehouse)
+    load_warehouse(spark, raw, warehouse, "quarantine", run_id or uuid.uuid4().hex)
+    return report_job(spark, warehouse_tables(warehouse), warehouse)

@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plancast.functions.measures import to_label
+from plancast.operators.versions import current_exports
 from plancast.plans import reports
 from plancast.sources.tables import RawTables
 
@@ -37,24 +39,24 @@ def chart_series(
 
 
 def dashboard_chart_series(raw: RawTables) -> DataFrame:
-    """The four dashboard bar charts in one long table."""
-    planned = "Total Planned Sales"
+    """The four dashboard bar charts in one long table, from reports that share their work."""
+    planned, found = "Total Planned Sales", reports.report_frames(raw)
     parts = [
         chart_series(
-            reports.plan_vs_forecast(raw), "plan_forecast", "plan_descr",
+            found["plan_vs_forecast"], "plan_forecast", "plan_descr",
             {planned: "total_planned_sales", "Total Forecast": "total_forecast"},
         ),
         chart_series(
-            reports.cluster_plan_vs_forecast(raw), "cluster_forecast", "cluster_descr",
+            found["cluster_plan_vs_forecast"], "cluster_forecast", "cluster_descr",
             {planned: "total_planned_sales", "Total Forecast": "total_forecast"}, plan_descr="plan_descr",
         ),
         chart_series(
-            reports.cluster_plan_vs_last_year(raw), "cluster_last_year", "cluster_descr",
+            found["cluster_plan_vs_last_year"], "cluster_last_year", "cluster_descr",
             {planned: "total_planned_sales", "Total Sales": "total_sales"}, plan_descr="plan_descr",
         ),
         chart_series(
-            reports.top_growth_items(raw), "top_growth", "cluster_descr",
-            {"Max Growth": "max_growth"}, label=F.col("s_item_id").cast("string"),
+            found["top_growth_items"], "top_growth", "cluster_descr",
+            {"Max Growth": "max_growth"}, label=to_label("s_item_id"),
         ),
     ]
     out = parts[0]
@@ -73,18 +75,29 @@ def plan_selector(raw: RawTables) -> DataFrame:
     return distinct_plans(reports.plan_vs_forecast(raw))
 
 
-def filter_plan(report: DataFrame, plan: str) -> DataFrame:
-    """Rows of one plan, by exact name; the filter is pushed into the plan."""
-    return report.where(F.col("plan_descr") == F.lit(plan))
+def filter_plan(raw: RawTables, plan: str) -> RawTables:
+    """The raw tables with one plan's rows only, by exact name.
+
+    A plan has one current export.  Its id is looked up first, so that the scan of the plan
+    rows can skip all others: by partition where they are stored by export, else by the
+    files' statistics.
+    """
+    export = current_exports(raw.plan_digest.where(F.col("plan_descr") == plan))
+    found = export.select("pid").first()
+    only = lambda rows: rows.where(F.col("pid") == F.lit(found.pid if found else None))
+    return raw.with_tables(
+        plan_digest=only(raw.plan_digest), plan_clusters=only(raw.plan_clusters), plan_sales=only(raw.plan_sales)
+    )
 
 
 def plan_report_slice(raw: RawTables, plan: str) -> DataFrame:
     """The two cluster reports of one chosen plan, tagged by report."""
-    fc = filter_plan(reports.cluster_plan_vs_forecast(raw), plan).select(
+    chosen = filter_plan(raw, plan)
+    fc = reports.cluster_plan_vs_forecast(chosen).select(
         F.lit("forecast").alias("report"), "pid", "plan_descr", "cluster_descr", "total_planned_sales",
         F.col("total_forecast").alias("measure"),
     )
-    ly = filter_plan(reports.cluster_plan_vs_last_year(raw), plan).select(
+    ly = reports.cluster_plan_vs_last_year(chosen).select(
         F.lit("last_year").alias("report"), "pid", "plan_descr", "cluster_descr", "total_planned_sales",
         F.col("total_sales").alias("measure"),
     )

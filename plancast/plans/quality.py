@@ -67,11 +67,6 @@ def approx_column_profile(raw: RawTables, rsd: float = 0.01) -> DataFrame:
     return _union([column_profile(df, name, approx=True, rsd=rsd) for name, df in raw.items()])
 
 
-def date_bounds(df: DataFrame, date_col: str = "date") -> DataFrame:
-    """Earliest and latest date."""
-    return df.agg(F.min(date_col).alias("first_date"), F.max(date_col).alias("last_date"))
-
-
 def date_coverage_of(df: DataFrame, table_name: str, date_col: str = "date") -> DataFrame:
     """First and last date, days without a row in between, and rows after the
     first of each date.  Rows are first counted per date (a small, partially

@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plancast.config import CALENDAR_END, CALENDAR_START
+from plancast.config import CALENDAR_END, CALENDAR_START, ensure_checkpoint_dir
 from plancast.functions.measures import growth, round_measure
 from plancast.operators.alignment import (
     align_weeks,
@@ -312,8 +312,36 @@ def top_growth(growth_rows: DataFrame, match: str = "any_max") -> DataFrame:
 
 
 def top_growth_items(raw: RawTables, match: str = "any_max", align: str = "row_pairs") -> DataFrame:
-    """Items whose growth equals a cluster maximum (see ``top_growth``)."""
-    return top_growth(cluster_item_growth(raw, align), match)
+    """Items whose growth equals a cluster maximum (see ``top_growth``).
+
+    The growth rows, which are needed twice, are computed once and kept in the shared folder.
+    """
+    ensure_checkpoint_dir(raw.plan_digest.sparkSession)
+    return top_growth(cluster_item_growth(raw, align).checkpoint(), match)
+
+
+def report_frames(raw: RawTables) -> dict[str, DataFrame]:
+    """The five reports, sharing their expensive intermediates.
+
+    The plan-forecast totals per (pid, store) feed both forecast reports, and
+    the week-pair totals per (pid, store, item) feed the three last-year
+    reports; each is checkpointed once to the shared folder, so the facts are
+    scanned and joined once for all five reports.
+    """
+    ensure_checkpoint_dir(raw.plan_digest.sparkSession)
+    plans = current_plans(raw)
+    store_totals = forecast_store_totals(plans, raw.forecast).checkpoint()
+    pairs = pair_totals(plans, raw.store_sales).checkpoint()
+    growth_rows = item_growth_totals(pairs, plans, by_plan=False).checkpoint()
+    return {
+        "plan_vs_forecast": forecast_report(store_totals, plans),
+        "cluster_plan_vs_forecast": forecast_report(store_totals, plans, "cluster_descr"),
+        "cluster_plan_vs_last_year": cluster_last_year_totals(pairs, plans),
+        "cluster_item_growth": growth_rows.orderBy(
+            F.col("cluster_descr").asc_nulls_last(), F.col("growth").desc_nulls_first()
+        ),
+        "top_growth_items": top_growth(growth_rows),
+    }
 
 
 def plan_attainment(raw: RawTables) -> DataFrame:

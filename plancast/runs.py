@@ -2,28 +2,28 @@
 raw tables (``plan_digest``, ``plan_clusters``, ``plan_sales``, ``forecast``,
 ``store_sales`` as Parquet) and returns the job's result as a DataFrame.
 
-Jobs that write tables put them in a fresh folder under the session's
-shared folder (``spark.checkpoint.dir``) unless ``out`` is given.
+Jobs that write tables put them in ``database`` of Spark's catalog, or in a new one if none
+is named.  New databases lie in the session's shared folder (``spark.checkpoint.dir``).
 
 From the command line::
 
-    spark-submit -m plancast.runs plan_vs_forecast /data/raw /data/out/plan_vs_forecast
+    spark-submit -m plancast.runs plan_vs_forecast /data/raw --out /data/out/plan_vs_forecast
+    spark-submit -m plancast.runs warehouse_refresh /data/raw --database planning
 """
 
 from __future__ import annotations
 
+import argparse
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plancast.config import fresh_work_dir
 from plancast.jobs import duplicates, ingest, reporting
 from plancast.jobs import audit as audit_job
-from plancast.jobs.catalog import publish_warehouse
 from plancast.plans import coverage, dashboard, planning, quality, reports
-from plancast.sources.store import TableStore
 from plancast.sources.tables import read_raw_tables
+from plancast.sources.warehouse import Warehouse
 
 #: Planned sales per month, plan and cluster, over the published warehouse tables.
 MONTHLY_PLANS = """
@@ -40,10 +40,6 @@ def _raw(spark: SparkSession, folder: str):
     return read_raw_tables(spark, folder)
 
 
-def _store(spark: SparkSession, out: str | None, label: str) -> TableStore:
-    return TableStore(spark, out or fresh_work_dir(spark, label))
-
-
 # versions and plan rows ------------------------------------------------------
 def current_plan_versions(spark: SparkSession, folder: str) -> DataFrame:
     return reports.current_plan_versions(_raw(spark, folder))
@@ -232,41 +228,41 @@ def reconcile_sales(spark: SparkSession, folder: str) -> DataFrame:
     return quality.reconcile_sales(_raw(spark, folder))
 
 
-def duplicate_fact_keys(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def duplicate_fact_keys(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
     """Writes clean and flagged fact rows apart; returns the flagged ones."""
-    return duplicates.split_fact_duplicates(spark, _raw(spark, folder), _store(spark, out, "fact-duplicates"))
+    return duplicates.split_fact_duplicates(_raw(spark, folder), Warehouse(spark, database))
 
 
 # jobs ------------------------------------------------------------------------
-def ingest_current_plans(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    return ingest.ingest_current_plans(spark, _raw(spark, folder), _store(spark, out, "warehouse"))
+def ingest_current_plans(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    return ingest.ingest_current_plans(spark, _raw(spark, folder), Warehouse(spark, database))
 
 
-def ingest_quarantine(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    return ingest.ingest_quarantine(spark, _raw(spark, folder), _store(spark, out, "warehouse"))
+def ingest_quarantine(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    return ingest.ingest_quarantine(spark, _raw(spark, folder), Warehouse(spark, database))
 
 
-def report_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    return reporting.report_job(spark, _raw(spark, folder), _store(spark, out, "reports"))
+def report_job(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    return reporting.report_job(spark, _raw(spark, folder), Warehouse(spark, database))
 
 
-def warehouse_refresh(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    return reporting.warehouse_refresh(spark, _raw(spark, folder), _store(spark, out, "warehouse"))
+def warehouse_refresh(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    return reporting.warehouse_refresh(spark, _raw(spark, folder), Warehouse(spark, database))
 
 
-def load_audit(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    store = _store(spark, out, "audit")
-    return audit_job.load_audit(spark, _raw(spark, folder), TableStore(spark, f"{store.root}/warehouse"), store)
+def load_audit(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """A named database keeps the history of all its loads."""
+    return audit_job.load_audit(spark, _raw(spark, folder), Warehouse(spark, database))
 
 
-def sql_on_loaded_warehouse(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Load the warehouse, name its tables, and total the plans per month and cluster in
-    SQL from a session of its own."""
-    store = _store(spark, out, "warehouse")
-    ingest.ingest_quarantine(spark, _raw(spark, folder), store)
-    publish_warehouse(spark, store)
+def sql_on_loaded_warehouse(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """Load the warehouse, then total the plans per month and cluster in SQL from a session
+    of its own, which knows the tables by name."""
+    warehouse = Warehouse(spark, database)
+    reporting.add_calendar(warehouse)
+    ingest.ingest_quarantine(spark, _raw(spark, folder), warehouse)
     later = spark.newSession()
-    later.sql("USE warehouse")
+    later.catalog.setCurrentDatabase(warehouse.database)
     return later.sql(MONTHLY_PLANS)
 
 
@@ -296,13 +292,17 @@ JOBS = {
 
 
 def main(argv: list[str]) -> None:
-    """``plancast.runs <job> <raw folder> [<output folder>]``: run a job and
-    write its result as Parquet (or print it when no output folder is given)."""
-    name, folder = argv[0], argv[1]
-    spark = SparkSession.builder.appName(f"plancast-{name}").getOrCreate()
-    result = JOBS[name](spark, folder)
-    if len(argv) > 2:
-        result.write.mode("errorifexists").parquet(argv[2])
+    """Run a job on a folder of raw tables; write its result as Parquet, or print it."""
+    parser = argparse.ArgumentParser(prog="plancast.runs", description=main.__doc__)
+    parser.add_argument("job", choices=sorted(JOBS))
+    parser.add_argument("folder", help="the folder with the raw tables")
+    parser.add_argument("--out", help="a new folder for the job's result")
+    parser.add_argument("--database", help="the catalog database for the tables that the job writes")
+    given = parser.parse_args(argv)
+    spark = SparkSession.builder.appName(f"plancast-{given.job}").getOrCreate()
+    result = JOBS[given.job](spark, given.folder, **({"database": given.database} if given.database else {}))
+    if given.out:
+        result.write.mode("errorifexists").parquet(given.out)
     else:
         result.show(50, truncate=False)
 

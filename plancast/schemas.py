@@ -91,6 +91,9 @@ WAREHOUSE = {
     "sales": STORE_SALES,
 }
 
+# How the large tables are partitioned; ``load`` numbers the appends to a date.
+PARTITIONS = {"plansales": ("pid",), "forecast": ("date", "load"), "sales": ("date", "load")}
+
 # Primary keys of the warehouse tables.
 PRIMARY_KEYS = {
     "calendar": ("date",),

@@ -1,10 +1,10 @@
 """Incremental jobs over arriving exports, with Structured Streaming.
 
 Sources are folders that receive new Parquet (or other) files; each job
-keeps its progress and state in a checkpoint folder and commits its output
-through a ``TableStore`` from ``foreachBatch``.  Every commit records the
-micro-batch id, and a batch that was already committed is skipped when
-Spark replays it after a failure, so output is written exactly once.
+keeps its progress and state in a checkpoint folder and writes its output to
+a warehouse table from ``foreachBatch``.  A micro-batch becomes one partition,
+named by its id, and one that exists already is skipped when Spark replays the
+batch after a failure, so output is written exactly once.
 
 Aggregating jobs run in ``update`` mode and append the changed groups to a
 change log; the current result is the newest change of each group.  No job
@@ -23,8 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from plancast.jobs.guarded import guarded_append
-from plancast.schemas import FACT_KEY
-from plancast.sources.store import TableStore
+from plancast.sources.warehouse import Warehouse
 
 BATCH = "_batch"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -48,18 +47,24 @@ def read_arrivals(spark: SparkSession, path: str, schema: T.StructType, fmt: str
     return reader.load(path)
 
 
-def changelog_sink(store: TableStore, table: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch sink appending each batch's rows tagged with its id, once."""
+def changelog_sink(warehouse: Warehouse, table: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch sink adding each batch's rows as the partition of its id, once."""
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if store.meta(table).get("batch", -1) >= batch_id:
-            return
-        store.write(table, batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")), "append", meta={"batch": batch_id})
+        if not warehouse.exists(table):
+            schema = T.StructType([*batch.schema, T.StructField(BATCH, T.LongType())])
+            warehouse.publish(table, warehouse.new_folder(table), schema, [BATCH])
+        if {BATCH: str(batch_id)} not in warehouse.partitions(table):
+            folder = warehouse.new_folder(table)
+            warehouse.write(folder, batch, [])
+            warehouse.add_partitions(table, [({BATCH: batch_id}, folder)])
+
     return sink
 
 
-def latest_changes(store: TableStore, table: str, keys: Sequence[str]) -> DataFrame:
+def latest_changes(warehouse: Warehouse, table: str, keys: Sequence[str]) -> DataFrame:
     """The newest change of every group in a change log."""
-    log = store.read(table)
+    log = warehouse.read(table)
     values = [c for c in log.columns if c not in keys and c != BATCH]
     newest = F.max_by(F.struct(*values), F.col(BATCH)).alias("_v")
     return log.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
@@ -94,11 +99,11 @@ def newest_versions(digest_stream: DataFrame) -> DataFrame:
     )
 
 
-def stream_current_versions(spark: SparkSession, digest_stream: DataFrame, store: TableStore, checkpoint: str,
+def stream_current_versions(spark: SparkSession, digest_stream: DataFrame, warehouse: Warehouse, checkpoint: str,
                             table: str = "current_versions") -> DataFrame:
     use_rocksdb_state(spark)
-    run(newest_versions(digest_stream), changelog_sink(store, table), checkpoint, "update")
-    return latest_changes(store, table, ["plan_descr"]).select("pid", "timestamp", "start_date", "end_date", "plan_descr")
+    run(newest_versions(digest_stream), changelog_sink(warehouse, table), checkpoint, "update")
+    return latest_changes(warehouse, table, ["plan_descr"]).select("pid", "timestamp", "start_date", "end_date", "plan_descr")
 
 
 # actual sales ----------------------------------------------------------------
@@ -109,20 +114,20 @@ def weekly_store_totals(sales_stream: DataFrame) -> DataFrame:
     )
 
 
-def stream_weekly_sales_totals(spark: SparkSession, sales_stream: DataFrame, store: TableStore, checkpoint: str,
+def stream_weekly_sales_totals(spark: SparkSession, sales_stream: DataFrame, warehouse: Warehouse, checkpoint: str,
                                table: str = "weekly_sales_totals") -> DataFrame:
     use_rocksdb_state(spark)
-    run(weekly_store_totals(sales_stream), changelog_sink(store, table), checkpoint, "update")
-    return latest_changes(store, table, ["date", "store_id"])
+    run(weekly_store_totals(sales_stream), changelog_sink(warehouse, table), checkpoint, "update")
+    return latest_changes(warehouse, table, ["date", "store_id"])
 
 
-def stream_distinct_sales_rows(spark: SparkSession, sales_stream: DataFrame, store: TableStore, checkpoint: str,
+def stream_distinct_sales_rows(spark: SparkSession, sales_stream: DataFrame, warehouse: Warehouse, checkpoint: str,
                                table: str = "distinct_sales_rows") -> DataFrame:
     """Each distinct actual-sales row once, however far apart its copies arrive."""
     use_rocksdb_state(spark)
     distinct = sales_stream.dropDuplicates(["date", "item_id", "store_id", "sales"])
-    run(distinct, changelog_sink(store, table), checkpoint, "append")
-    return store.read(table).drop(BATCH)
+    run(distinct, changelog_sink(warehouse, table), checkpoint, "append")
+    return warehouse.read(table).drop(BATCH)
 
 
 # plan rows -------------------------------------------------------------------
@@ -135,43 +140,32 @@ def running_plan_totals(plan_stream: DataFrame, current: DataFrame) -> DataFrame
     )
 
 
-def stream_plan_totals(spark: SparkSession, plan_stream: DataFrame, current: DataFrame, store: TableStore,
+def stream_plan_totals(spark: SparkSession, plan_stream: DataFrame, current: DataFrame, warehouse: Warehouse,
                        checkpoint: str, table: str = "plan_totals") -> DataFrame:
     use_rocksdb_state(spark)
-    run(running_plan_totals(plan_stream, current), changelog_sink(store, table), checkpoint, "update")
-    return latest_changes(store, table, ["pid"])
+    run(running_plan_totals(plan_stream, current), changelog_sink(warehouse, table), checkpoint, "update")
+    return latest_changes(warehouse, table, ["pid"])
 
 
 # guarded appends -------------------------------------------------------------
-def guarded_sink(spark: SparkSession, store: TableStore, table: str, log: str) -> Callable[[DataFrame, int], None]:
+def guarded_sink(spark: SparkSession, warehouse: Warehouse, table: str, log: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch sink: append each batch to ``table`` only if it breaks no
     key, and log its outcome; a replayed batch is not applied twice."""
     schema = "batch_id bigint, batch_rows bigint, status string, violating_rows bigint, stored_after bigint"
+    write_log = changelog_sink(warehouse, log)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if store.meta(log).get("batch", -1) >= batch_id:
+        if warehouse.exists(log) and {BATCH: str(batch_id)} in warehouse.partitions(log):
             return
-        staged = batch.persist()
-        try:
-            if store.meta(table).get("batch", -1) >= batch_id:
-                after = store.read(table).count()
-                outcome = {"batch_rows": staged.count(), "status": "appended", "violating_rows": 0, "stored_after": after}
-            else:
-                outcome = guarded_append(spark, store, table, staged, FACT_KEY, meta={"batch": batch_id})
-        finally:
-            staged.unpersist()
-        row = spark.createDataFrame(
-            [(batch_id, outcome["batch_rows"], outcome["status"], outcome["violating_rows"], outcome["stored_after"])],
-            schema,
-        )
-        store.write(log, row, "append", meta={"batch": batch_id})
+        outcome = guarded_append(warehouse, table, batch, tag=f"stream-batch-{batch_id}")
+        write_log(spark.createDataFrame([(batch_id, *outcome.values())], schema), batch_id)
 
     return sink
 
 
-def stream_guarded_sales_append(spark: SparkSession, sales_stream: DataFrame, store: TableStore, checkpoint: str,
+def stream_guarded_sales_append(spark: SparkSession, sales_stream: DataFrame, warehouse: Warehouse, checkpoint: str,
                                 table: str = "sales", log: str = "sales_append_log") -> DataFrame:
     """Append arriving actuals batch by batch, rejecting any batch with a NULL,
     repeated or already stored key; returns the append log."""
-    run(sales_stream, guarded_sink(spark, store, table, log), checkpoint, "append")
-    return store.read(log)
+    run(sales_stream, guarded_sink(spark, warehouse, table, log), checkpoint, "append")
+    return warehouse.read(log).drop(BATCH)

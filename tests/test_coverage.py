@@ -4,13 +4,15 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from plancast import schemas
+from plancast.jobs.guarded import guarded_append
 from plancast.jobs.intake import append_by_name, load_feed
 from plancast.jobs.refresh import refresh_forecast_reports, stored_forecast_reports
 from plancast.plans import coverage, reports
 from plancast.sources.exports import read_export_folder
-from plancast.sources.store import TableStore
+from plancast.sources.warehouse import LOAD, Warehouse
 from tests.golden import DIGEST, d, golden_tables, rows
 
 
@@ -54,8 +56,8 @@ def test_clusters_by_id(spark):
 
 
 def test_append_matches_names_and_types(spark, work_dir):
-    store = TableStore(spark, work_dir)
-    store.write("forecast", spark.createDataFrame([], schemas.FORECAST))
+    store = Warehouse(spark)
+    store.replace("forecast", spark.createDataFrame([], schemas.FORECAST))
     batch = spark.createDataFrame(
         [(Decimal("11.5"), "0007", "20240317"), (Decimal("-2.5"), "0008", "20240317")], "forecast decimal(5,1), item_id string, date string"
     )
@@ -66,20 +68,22 @@ def test_append_matches_names_and_types(spark, work_dir):
 
 
 def test_feed_replaces_and_adds(spark, work_dir):
-    store = TableStore(spark, work_dir)
+    store = Warehouse(spark)
     table = lambda *r: spark.createDataFrame([(d(t), i, s, v) for t, i, s, v in r], schemas.STORE_SALES)
-    store.write("sales", table(("20240317", 1, 1, 5), ("20240317", 2, 1, 6), ("20240324", 1, 1, 7)), partition_by=["date"])
+    first = table(("20240317", 1, 1, 5), ("20240324", 1, 1, 7)).withColumn(LOAD, F.lit(0))
+    store.replace("sales", first, ["date", LOAD])
+    guarded_append(store, "sales", table(("20240317", 2, 1, 6)))
     feed = table(("20240317", 1, 1, None), ("20240331", 1, 1, 9))
     assert rows(load_feed(store, "sales", feed, "sales")) == {
         (d("20240317"), 2, 0, 1, 1, 6), (d("20240324"), 1, 0, 0, 1, 7), (d("20240331"), 1, 1, 0, 0, 9),
     }
-    version = store.version("sales")
+    files = sorted(store.read("sales").inputFiles())
     load_feed(store, "sales", feed, "sales")
-    assert store.version("sales") == version and store.read("sales").count() == 4
+    assert sorted(store.read("sales").inputFiles()) == files and store.read("sales").count() == 4
 
 
 def test_refresh_equals_reports_over_all_exports(spark, work_dir):
-    store, raw = TableStore(spark, work_dir), golden_tables(spark)
+    store, raw = Warehouse(spark), golden_tables(spark)
     refresh_forecast_reports(store, golden_tables(spark, digest=DIGEST[:2]))
     for _ in range(2):
         refresh_forecast_reports(store, golden_tables(spark, digest=DIGEST[2:]))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from plancast.functions.dates import parse_compact_timestamp
 from plancast.functions.measures import times_count
 from plancast.jobs.ingest import load_warehouse
-from plancast.sources.store import TableStore
+from plancast.sources.warehouse import Warehouse
 from plancast.sources.tables import read_raw_tables
 
 
@@ -25,7 +25,7 @@ def test_second_sixty_is_no_time(spark):
 def test_plan_rows_without_export_are_set_aside(spark, data_dir, work_dir):
     raw = read_raw_tables(spark, f"{data_dir}/sf0.001")
     unnamed = raw.plan_sales.where("pid is null").count()
-    store = TableStore(spark, work_dir)
+    store = Warehouse(spark)
     sales = next(o for o in load_warehouse(spark, raw, store) if o.table_name == "plansales")
     assert unnamed > 0 and sales.rows_offered == sales.rows_written + sales.rows_quarantined
     aside = store.read("quarantine").where("target = 'plansales' and reason = 'null_pid'").count()
@@ -34,7 +34,7 @@ def test_plan_rows_without_export_are_set_aside(spark, data_dir, work_dir):
 
 def test_children_of_a_rejected_parent_are_rejected(spark, data_dir, work_dir):
     raw = read_raw_tables(spark, f"{data_dir}/sf0.001")
-    store = TableStore(spark, work_dir)
+    store = Warehouse(spark)
     load_warehouse(spark, raw, store, "quarantine")
     broken = raw.with_tables(plan_clusters=raw.plan_clusters.union(raw.plan_clusters))
     status = {o.table_name: o.status for o in load_warehouse(spark, broken, store, "all_or_nothing")}

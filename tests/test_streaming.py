@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from plancast import schemas
 from plancast.operators.versions import current_exports
-from plancast.sources.store import TableStore
+from plancast.sources.warehouse import Warehouse
 from plancast.streaming import jobs
 from tests.golden import golden_tables, rows
 
@@ -19,7 +19,7 @@ def _stream(spark, folder, schema):
 
 def test_current_versions_ignore_late_older_export(spark, work_dir):
     raw = golden_tables(spark)
-    store = TableStore(spark, f"{work_dir}/out")
+    store = Warehouse(spark)
     src, cp = f"{work_dir}/src", f"{work_dir}/cp"
     _arrive(raw.plan_digest.where("pid = 'B1'"), src, "b1")
     jobs.stream_current_versions(spark, _stream(spark, src, schemas.PLAN_DIGEST), store, cp)
@@ -32,7 +32,7 @@ def test_weekly_totals_and_distinct_rows_across_restart(spark, work_dir):
     raw = golden_tables(spark)
     sales = raw.store_sales
     src = f"{work_dir}/src"
-    totals_store, distinct_store = TableStore(spark, f"{work_dir}/t"), TableStore(spark, f"{work_dir}/d")
+    totals_store, distinct_store = Warehouse(spark), Warehouse(spark)
     _arrive(sales, src, "first")
     jobs.stream_weekly_sales_totals(spark, _stream(spark, src, schemas.STORE_SALES), totals_store, f"{work_dir}/cp1")
     jobs.stream_distinct_sales_rows(spark, _stream(spark, src, schemas.STORE_SALES), distinct_store, f"{work_dir}/cp2")
@@ -53,7 +53,7 @@ def test_plan_totals_and_guarded_appends(spark, work_dir):
     raw = golden_tables(spark)
     src = f"{work_dir}/src"
     _arrive(raw.plan_sales, src, "all")
-    store = TableStore(spark, f"{work_dir}/out")
+    store = Warehouse(spark)
     current = current_exports(raw.plan_digest)
     got = jobs.stream_plan_totals(spark, _stream(spark, src, schemas.PLAN_SALES), current, store, f"{work_dir}/cp")
     assert rows(got, "pid", "rows") == {("A", 4), ("B1", 2), ("C", 1)}
