@@ -30,7 +30,7 @@ from plancast.llm.bpe import SPLIT, read_ranks
 from plancast.llm.tables import saved
 
 #: Texts are aligned in runs of about so many bytes, which suits the caches, and counted in larger blocks.
-STEP_BYTES, BLOCK_BYTES = 1 << 18, 1 << 23
+STEP_BYTES, BLOCK_BYTES = 1 << 18, 1 << 21
 #: Pairs of ids in one number: the second tokenizer has fewer ids than this.
 PAIR = 1 << 20
 

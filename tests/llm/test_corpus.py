@@ -137,6 +137,26 @@ def test_leaks_tolerate_replaced_words(spark):
     assert contamination.contaminated(frame(spark, rows), benchmark.limit(0)).count() == 0
 
 
+def test_edited_and_partial_copies_of_items_are_leaks(spark):
+    pick, around = random.Random(8), [passage(60, 30), passage(61, 30)]
+    long, short = passage(50, 40).split(), passage(51, 15).split()
+    replaced = lambda words, n: [f"other{k}" if k in chosen else w for chosen in [set(pick.sample(range(len(words)), n))] for k, w in enumerate(words)]
+    copies = [long[:20] + ["more"] + long[20:], long[:18] + long[19:], long[:22], long[18:], replaced(long, 14)]
+    copies += [replaced(short, 4) for _ in range(30)]
+    rows = [(k, f"{around[0]} {' '.join(words)} {around[1]}") for k, words in enumerate(copies)]
+    clean = [(1000, passage(70, 300)), (1001, " ".join(long[:9])), (1002, " ".join(replaced(short, 9)))]
+    benchmark = spark.createDataFrame([(None, " ".join(long)), (2, " ".join(short)), (3, " ".join(short))], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in contamination.contaminated(frame(spark, rows + clean), benchmark).collect()}
+    assert found == {(k, None) for k in range(5)} | {(k, i) for k in range(5, 35) for i in (2, 3)}
+
+
+def test_leaks_go_by_row(spark):
+    item = passage(50, 40)
+    rows = [(1, item), (1, passage(1)), (None, item), (None, passage(2)), (2, None)]
+    kept = contamination.without_leaks(frame(spark, rows), spark.createDataFrame([(5, item)], "item_id long, text string"))
+    assert sorted(str((r.doc_id, r.text)) for r in kept.collect()) == sorted(map(str, [rows[1], rows[3], rows[4]]))
+
+
 def test_licence_places_count_words(spark):
     rows = [(1, "Under the MIT-license; cc BY nc"), (2, "apache license, version 2.0 apache License version 2"), (3, "mit under the liKense"), *ODD]
     found = licences.with_licences(frame(spark, rows)).withColumn("labels", licences.labels(F.col("notices"))).collect()
