@@ -2,11 +2,12 @@
 
 A text is cut by the split pattern; each piece runs through a finite-state
 transducer over its bytes.  In a BPE encoding every prefix of a piece ends in
-exactly one token that fits the token before it, so the state needs only the
-unfinished stretches that some longer token could still take in, with the tokens
-chosen before each.  What all of them have in common is emitted at once: the
-lookahead never exceeds the longest token.  States and transitions are found when
-a text first needs them and kept for later pieces.
+exactly one token that fits the token before it, and a step tells that token.  A
+state holds only what later bytes depend on: the unfinished stretches that some
+longer token could still take in, with the token before each.  When none is left,
+all tokens up to there are certain and emitted, so the lookahead never exceeds the
+longest token by much.  States and transitions are found when a text first needs
+them and kept for later pieces.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 #: Contractions, words, numbers, other marks and white space, as the vocabulary expects.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Tables in memory make room beyond so many entries; results don't depend on it.
-STATES, PAIRS, PIECES = 1 << 17, 1 << 18, 1 << 17
+STATES, PAIRS, PIECES = 1 << 18, 1 << 18, 1 << 17
 DECODE_BLOCK = 4096
 
 
@@ -48,6 +49,7 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
+        self.lengths = {rank: len(token) for token, rank in ranks.items()}
         # All tokens as a tree of bytes: the root is 0, and each node knows its token.
         self.below: dict[int, int] = {}
         self.token: list[int | None] = [None]
@@ -64,9 +66,11 @@ class Transducer:
         self.restart()
 
     def restart(self) -> None:
-        start = (None, ((0, ()),))
+        start = ((0, None),)
         self.states, self.numbers = [start], {start: 0}
-        self.steps: dict[int, tuple[int, tuple[int, ...]]] = {}
+        #: States without unfinished stretches.
+        self.certain: set[int] = set()
+        self.steps: dict[int, tuple[int, int]] = {}
 
     def edge(self, token: int, side: int) -> list[tuple[bytes, float]]:
         """What stands at a token's first (0) or last (-1) place while BPE builds it:
@@ -105,48 +109,50 @@ class Transducer:
             self.fits[left, right] = known
         return known
 
-    def step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        left, live = self.states[state]
+    def step(self, state: int, byte: int) -> tuple[int, int]:
+        """The state after ``byte``, and the token that ends there."""
         below, tokens, inner = self.below, self.token, self.inner
-        grown, ending, out = [], None, ()
-        for node, before in live:
+        grown, ending = [], None
+        for node, last in self.states[state]:
             node = below.get(node << 8 | byte)
             if node is None:
                 continue
             if ending is None and (token := tokens[node]) is not None:
-                last = before[-1] if before else left
                 fits = self.fits.get((last, token))
                 if self.follows(last, token) if fits is None else fits:
-                    ending = (*before, token)
+                    ending = token
             if node in inner:
-                grown.append((node, before))
-        if not grown:
-            left, out, ending = ending[-1], ending, ()
-        elif grown[0][1]:  # the oldest stretch waits for tokens that may be common to all
-            sure = 0
-            while all(x[1][sure : sure + 1] == ending[sure : sure + 1] != () for x in grown):
-                sure += 1
-            if sure:
-                left, out, ending = ending[sure - 1], ending[:sure], ending[sure:]
-                grown = [(node, before[sure:]) for node, before in grown]
-        grown.append((0, ending))
-        target = (left, tuple(grown))
+                grown.append((node, last))
+        target = (*grown, (0, ending))
         number = self.numbers.get(target)
         if number is None:
             number = self.numbers[target] = len(self.states)
             self.states.append(target)
-        self.steps[state << 8 | byte] = found = number, out
+            if not grown:
+                self.certain.add(number)
+        self.steps[state << 8 | byte] = found = number, ending
         return found
 
+    def settled(self, ends: list[int]) -> list[int]:
+        """The tokens of a stretch, from the token that ends at each of its bytes."""
+        ids, at, lengths = [], len(ends), self.lengths
+        while at:
+            ids.append(ends[at - 1])
+            at -= lengths[ids[-1]]
+        ids.reverse()
+        return ids
+
     def encode(self, piece: bytes) -> tuple[int, ...]:
         if len(self.states) > STATES:
             self.restart()
-        state, ids, steps = 0, [], self.steps
+        state, ids, ends, known, certain = 0, [], [], self.steps.get, self.certain
         for byte in piece:
-            state, out = steps.get(state << 8 | byte) or self.step(state, byte)
-            if out:
-                ids += out
-        return (*ids, *self.states[state][1][-1][1])
+            state, end = known(state << 8 | byte) or self.step(state, byte)
+            ends.append(end)
+            if state in certain:
+                ids += self.settled(ends)
+                ends = []
+        return (*ids, *self.settled(ends))
 
 
 class _Pieces(dict):
