@@ -188,14 +188,16 @@ def without_repeats(documents: DataFrame, id_column: str = "doc_id", text_column
     first = rows.groupBy("low", "digest").agg(F.min("id").alias("first"))
     several = first.groupBy("low").agg(F.count("*").alias("kinds")).where("kinds > 1")
     first = first.join(several, "low", "left")
-    rows = saved(rows.join(first, ["low", "digest"]), "first-stretches")
-    whole = rows.where("id > first").select("id", "start", (F.col("start") + F.col("strings") + LENGTH - 1).alias("end"))
+    # The first holder of a stretch has nothing to lose, unless others of its hash differ.
+    rows = rows.join(first, ["low", "digest"]).where("id > first or kinds > 1")
+    rows = saved(rows.select("id", "low", "start", "strings", (F.col("id") > F.col("first")).alias("later"), "kinds"), "first-stretches")
+    whole = rows.where("later").select("id", "start", (F.col("start") + F.col("strings") + LENGTH - 1).alias("end"))
 
     def cut(wanted: DataFrame) -> DataFrame:
         wanted = wanted.groupBy("id").agg(F.collect_list(F.struct("low", "start", "strings")).alias("wanted"))
         return known.join(wanted, "id").mapInArrow(_cut_out, "id long, low long, start int, bytes binary")
 
-    wanted = rows.where("id = first and kinds > 1")
+    wanted = rows.where("not later and kinds > 1")
     common = F.col("kinds") > SHARD_ROWS
     n_common, n_others = wanted.agg(F.count_if(common), F.count_if(~common)).first()
     shards = n_others // SHARD_ROWS + 1
