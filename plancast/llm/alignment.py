@@ -31,6 +31,8 @@ from plancast.llm.tables import saved
 
 #: Texts are aligned in runs of about so many bytes, which suits the caches, and counted in larger blocks.
 STEP_BYTES, BLOCK_BYTES = 1 << 18, 1 << 21
+#: Rows of blocks are large, and a scan holds a row group's rows at once: a few each will do.
+FEW_ROWS = {"parquet.block.size": str(4 << 20), "parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1"}
 #: Pairs of ids in one number: the second tokenizer has fewer ids than this.
 PAIR = 1 << 20
 
@@ -248,7 +250,7 @@ def alignment_report(
     kind = dict(rows.dtypes)["id"]
     schema = f"documents array<struct<id:{kind},n_a:long,n_b:long,n_groups:long,n_links:long,groups_sha256:string>>"
     blocks = rows.mapInArrow(_blocks(folder or os.environ["TOKENIZER_DIR"]), f"{schema}, places array<int>, pairs array<long>, links array<long>")
-    blocks = saved(blocks.withColumn("block", F.monotonically_increasing_id()), "aligned-blocks")
+    blocks = saved(blocks.withColumn("block", F.monotonically_increasing_id()), "aligned-blocks", **FEW_ROWS)
     pairs = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "links")).alias("place", "p"))
     pairs = pairs.select("block", "place", F.col("p.pairs").alias("pair"), F.col("p.links").alias("links"))
     counts = pairs.groupBy("pair").agg(F.sum("links").alias("total"))
