@@ -15,13 +15,14 @@ from __future__ import annotations
 
 import argparse
 import sys
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plancast.jobs import duplicates, ingest, reporting
 from plancast.jobs import audit as audit_job
-from plancast.plans import coverage, dashboard, planning, quality, reports
+from plancast.plans import coverage, dashboard, outlook, planning, quality, reports
 from plancast.sources.tables import read_raw_tables
 from plancast.sources.warehouse import Warehouse
 
@@ -167,6 +168,20 @@ def plan_version_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.plan_version_accuracy(_raw(spark, folder))
 
 
+# outlook ---------------------------------------------------------------------
+def forecast_value_added(spark: SparkSession, folder: str) -> DataFrame:
+    return outlook.forecast_value_added(_raw(spark, folder))
+
+
+def plan_outlook(spark: SparkSession, folder: str, as_of: date = date(2025, 5, 18)) -> DataFrame:
+    """``as_of`` is the last day whose sales are known."""
+    return outlook.plan_outlook(_raw(spark, folder), as_of)
+
+
+def planning_drilldown(spark: SparkSession, folder: str) -> DataFrame:
+    return outlook.planning_drilldown(_raw(spark, folder), spark.read.parquet(f"{folder}/stores.parquet"))
+
+
 # dashboard -------------------------------------------------------------------
 def dashboard_chart_series(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.dashboard_chart_series(_raw(spark, folder))

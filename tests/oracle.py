@@ -18,7 +18,7 @@ def oracle_names() -> list[str]:
 
 def duckdb_rows(folder: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
-    for t in RAW_TABLE_NAMES:
+    for t in (*RAW_TABLE_NAMES, "stores"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con.execute(sql).fetchall()
 
