@@ -108,3 +108,23 @@ def planning_drilldown(raw: RawTables, stores: DataFrame) -> DataFrame:
         .agg(level.alias("level"), round_measure(F.sum("planned")).alias("planned"), F.sum("forecast").alias("forecast"), F.sum("sales").alias("sales"))
         .select("level", "quarterid", "region", "store_id", "planned", "forecast", "sales")
     )
+
+
+def forecast_from_history(sales: DataFrame, as_of: date, weeks: int = 13) -> DataFrame:
+    """A forecast for the ``weeks`` Sundays after ``as_of``, learned from the sales up to then.
+
+    Each item and store gets the median of its weekly sales over the last 52 weeks, which single
+    promotions, corrections and misdated rows hardly move.  Repeated rows of a date are summed.
+    One without a known value gets 0; one without a row in that year gets no forecast.
+    """
+    day = F.lit(as_of)
+    known = sales.where(F.col("date").between(F.date_sub(day, 52 * 7), day))
+    usual = (
+        known.groupBy(*FACT_KEY)
+        .agg(F.sum("sales").alias("sales"))
+        .groupBy("item_id", "store_id")
+        .agg(F.coalesce(F.round(F.median("sales")), F.lit(0)).cast("int").alias("forecast"))
+    )
+    first = F.next_day(day, "Sun")
+    sundays = F.transform(F.sequence(F.lit(0), F.lit(weeks - 1)), lambda n: F.date_add(first, n * 7))
+    return usual.select(F.explode(sundays).alias("date"), "item_id", "store_id", "forecast")

@@ -173,6 +173,11 @@ def forecast_value_added(spark: SparkSession, folder: str) -> DataFrame:
     return outlook.forecast_value_added(_raw(spark, folder))
 
 
+def forecast_from_history(spark: SparkSession, folder: str, as_of: date = date(2025, 3, 31)) -> DataFrame:
+    """``as_of`` is the last day whose sales are known."""
+    return outlook.forecast_from_history(_raw(spark, folder).store_sales, as_of)
+
+
 def plan_outlook(spark: SparkSession, folder: str, as_of: date = date(2025, 5, 18)) -> DataFrame:
     """``as_of`` is the last day whose sales are known."""
     return outlook.plan_outlook(_raw(spark, folder), as_of)
