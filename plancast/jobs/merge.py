@@ -25,6 +25,17 @@ def load_plan_batch(warehouse: Warehouse, digest: DataFrame, plan_sales: DataFra
     warehouse.replace(VERSIONS, current.select(*digest.columns))
 
 
+def exchange_exports(warehouse: Warehouse, table: str, arriving: DataFrame, wanted: set[str]) -> None:
+    """Add the exports of ``arriving`` rows that aren't stored yet, and drop all but ``wanted``."""
+    folder = warehouse.new_folder(table)
+    warehouse.write(folder, arriving, ["pid"])
+    written = warehouse.written_partitions(folder, "pid")
+    # One partition per plan: the catalog lists them, and so can the driver.
+    stored = {part["pid"] for part in warehouse.partitions(table)}
+    warehouse.add_partitions(table, [({"pid": pid}, path) for pid, path in written.items() if pid not in stored])
+    warehouse.drop_partitions(table, [{"pid": pid} for pid in sorted(stored - wanted)])
+
+
 def merge_plan_versions(warehouse: Warehouse, digest: DataFrame, plan_sales: DataFrame) -> None:
     """Merge a batch of newly arrived exports: rows of superseded exports are
     removed, rows of new current exports added, each occurrence kept.
@@ -32,14 +43,8 @@ def merge_plan_versions(warehouse: Warehouse, digest: DataFrame, plan_sales: Dat
     known = warehouse.read(VERSIONS)
     current = current_exports(known.unionByName(digest.select(*known.columns)))
     arriving = current.join(known.select("pid"), "pid", "left_anti")
-    folder = warehouse.new_folder(ROWS)
-    warehouse.write(folder, current_rows(plan_sales, arriving), ["pid"])
-    written = warehouse.written_partitions(folder, "pid")
-    # One partition per plan: the catalog lists them, and so can the driver.
-    stored = {part["pid"] for part in warehouse.partitions(ROWS)}
     wanted = {r.pid for r in current.select("pid").collect()}
-    warehouse.add_partitions(ROWS, [({"pid": pid}, path) for pid, path in written.items() if pid not in stored])
-    warehouse.drop_partitions(ROWS, [{"pid": pid} for pid in sorted(stored - wanted)])
+    exchange_exports(warehouse, ROWS, current_rows(plan_sales, arriving), wanted)
     warehouse.replace(VERSIONS, current.select(*known.columns))
 
 

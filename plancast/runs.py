@@ -20,9 +20,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plancast.jobs import duplicates, ingest, reporting
+from plancast.jobs import duplicates, ingest, publish, reporting
 from plancast.jobs import audit as audit_job
-from plancast.plans import coverage, dashboard, outlook, planning, quality, reports
+from plancast.plans import coverage, dashboard, outlook, planning, quality, regroup, reports
 from plancast.sources.tables import read_raw_tables
 from plancast.sources.warehouse import Warehouse
 
@@ -78,6 +78,10 @@ def cluster_store_counts(spark: SparkSession, folder: str) -> DataFrame:
     return planning.cluster_store_counts(_raw(spark, folder))
 
 
+def recluster_stores(spark: SparkSession, folder: str) -> DataFrame:
+    return regroup.recluster_stores(_raw(spark, folder))
+
+
 # reports ---------------------------------------------------------------------
 def plan_totals(spark: SparkSession, folder: str) -> DataFrame:
     return reports.plan_totals(_raw(spark, folder))
@@ -266,6 +270,11 @@ def report_job(spark: SparkSession, folder: str, database: str | None = None) ->
     return reporting.report_job(spark, _raw(spark, folder), Warehouse(spark, database))
 
 
+def publish_plan_reports(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """One file per current plan; a named database replaces what it published before."""
+    return publish.publish_plan_reports(_raw(spark, folder), Warehouse(spark, database))
+
+
 def warehouse_refresh(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
     return reporting.warehouse_refresh(spark, _raw(spark, folder), Warehouse(spark, database))
 

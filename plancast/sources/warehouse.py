@@ -68,7 +68,8 @@ class Warehouse:
         return [c.name for c in self.spark.catalog.listColumns(self.name(table)) if c.isPartition]
 
     def publish(
-        self, table: str, folder: str, schema: T.StructType, partition_by: Sequence[str] = (), properties: dict | None = None
+        self, table: str, folder: str, schema: T.StructType, partition_by: Sequence[str] = (), properties: dict | None = None,
+        source: str = "parquet", options: dict | None = None,
     ) -> None:
         """Make the finished files of ``folder`` the content of ``table``.
 
@@ -78,10 +79,12 @@ class Warehouse:
         self._files(folder)[0].mkdirs(self._files(folder)[1])
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
         parts = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
-        told = ", ".join(f"{_text(k)} = {_text(v)}" for k, v in (properties or {}).items())
+        told, read_by = (", ".join(f"{_text(k)} = {_text(v)}" for k, v in (x or {}).items()) for x in (properties, options))
         fresh = self.name(f"{table}_{uuid.uuid4().hex}")
         self.spark.sql(
-            f"CREATE TABLE {fresh} ({columns}) USING parquet {parts} LOCATION {_text(folder)} "
+            f"CREATE TABLE {fresh} ({columns}) USING {source} "
+            + (f"OPTIONS ({read_by}) " if options else "")
+            + f"{parts} LOCATION {_text(folder)} "
             + (f"TBLPROPERTIES ({told})" if told else "")
         )
         if partition_by:
@@ -118,6 +121,16 @@ class Warehouse:
         found = [s.getPath() for s in files.listStatus(path) if s.isDirectory()]
         return {plain(p.getName().split("=", 1)[1]): p.toString() for p in found if p.getName().startswith(f"{column}=")}
 
+    def name_files(self, written: str, column: str, folder: str, ending: str) -> None:
+        """Move the files of a write partitioned by ``column``, one for each value, to ``folder``
+        and name them by the value."""
+        files, target = self._files(folder)
+        files.mkdirs(target)
+        for value, path in self.written_partitions(written, column).items():
+            (part,) = (s.getPath() for s in files.listStatus(self._files(path)[1]) if s.getPath().getName().startswith("part-"))
+            if not files.rename(part, self._files(f"{folder}/{value}{ending}")[1]):
+                raise OSError(f"cannot name a file {value}{ending} in {folder}")
+
     def append(self, table: str, rows: DataFrame) -> None:
         """Add ``rows`` to ``table``, matching columns by name."""
         rows.write.mode("append").format("parquet").partitionBy(*self.partition_columns(table)).saveAsTable(self.name(table))
