@@ -181,9 +181,8 @@ def primary_key_violations(raw: RawTables) -> DataFrame:
 def foreign_key_violations(raw: RawTables, start: date = CALENDAR_START, end: date = CALENDAR_END) -> DataFrame:
     """Rows breaking each warehouse foreign key; a NULL in a referencing column passes.
 
-    plan_sales is read once: its rows are counted per (pid, store_id), with
-    the out-of-calendar rows alongside, and the three plan_sales checks run
-    on that small aggregate.
+    The three plan_sales checks run on a small aggregate: its rows counted per
+    (pid, store_id), with the out-of-calendar rows alongside.
     """
     digest_pids = raw.plan_digest.select("pid").where(F.col("pid").isNotNull()).distinct()
     cluster_pairs = raw.plan_clusters.select("pid", "store_id").distinct()
@@ -196,18 +195,21 @@ def foreign_key_violations(raw: RawTables, start: date = CALENDAR_START, end: da
     )
     clusters_per_pid = raw.plan_clusters.where(F.col("pid").isNotNull()).groupBy("pid").agg(F.count(F.lit(1)).alias("n"))
 
+    def orphans(counted: DataFrame, parents: DataFrame, keys: list[str]) -> DataFrame:
+        # An anti-join would be moved below the counting, and then shuffle and sort every plan row.
+        marked = parents.withColumn("_parent", F.lit(True))
+        return counted.join(marked, keys, "left").where(F.col("_parent").isNull())
+
     def total(frame: DataFrame, name: str, col: str = "n") -> DataFrame:
         return frame.agg(F.coalesce(F.sum(col), F.lit(0)).cast("bigint").alias("orphan_rows")).select(
             F.lit(name).alias("constraint_name"), "orphan_rows"
         )
 
     return _union([
-        total(clusters_per_pid.join(digest_pids, "pid", "left_anti"), "cluster_pid"),
-        total(per_pair.where(F.col("pid").isNotNull()).join(digest_pids, "pid", "left_anti"), "sales_pid"),
+        total(orphans(clusters_per_pid, digest_pids, ["pid"]), "cluster_pid"),
+        total(orphans(per_pair.where(F.col("pid").isNotNull()), digest_pids, ["pid"]), "sales_pid"),
         total(
-            per_pair.where(F.col("pid").isNotNull() & F.col("store_id").isNotNull()).join(
-                cluster_pairs, ["pid", "store_id"], "left_anti"
-            ),
+            orphans(per_pair.where(F.col("pid").isNotNull() & F.col("store_id").isNotNull()), cluster_pairs, ["pid", "store_id"]),
             "sales_cluster",
         ),
         total(per_pair, "plan_date", "n_outside"),

@@ -4,6 +4,8 @@ and a fact is never broadcast."""
 import pytest
 
 from plancast import runs
+from plancast.plans import quality
+from tests.golden import golden_tables
 
 
 def _plan(df) -> str:
@@ -37,3 +39,8 @@ def test_fact_joins_can_spill(spark, data_dir, name):
 def test_scan_reads_only_needed_columns(spark, data_dir):
     plan = _plan(runs.plan_totals(spark, f"{data_dir}/sf0.001"))
     assert "ReadSchema: struct<pid:string,planned_sales:decimal(28,10)>" in plan
+
+
+def test_plan_rows_are_counted_before_they_meet_their_parents(spark):
+    plan = quality.foreign_key_violations(golden_tables(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" in plan and "LeftAnti" not in plan
