@@ -47,16 +47,19 @@ def read_arrivals(spark: SparkSession, path: str, schema: T.StructType, fmt: str
     return reader.load(path)
 
 
-def changelog_sink(warehouse: Warehouse, table: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch sink adding each batch's rows as the partition of its id, once."""
+def changelog_sink(
+    warehouse: Warehouse, table: str, reduced: Callable[[DataFrame], DataFrame] = lambda batch: batch
+) -> Callable[[DataFrame, int], None]:
+    """foreachBatch sink adding each batch's ``reduced`` rows as the partition of its id, once."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        rows = reduced(batch)
         if not warehouse.exists(table):
-            schema = T.StructType([*batch.schema, T.StructField(BATCH, T.LongType())])
+            schema = T.StructType([*rows.schema, T.StructField(BATCH, T.LongType())])
             warehouse.publish(table, warehouse.new_folder(table), schema, [BATCH])
         if {BATCH: str(batch_id)} not in warehouse.partitions(table):
             folder = warehouse.new_folder(table)
-            warehouse.write(folder, batch, [])
+            warehouse.write(folder, rows, [])
             warehouse.add_partitions(table, [({BATCH: batch_id}, folder)])
 
     return sink
@@ -70,7 +73,7 @@ def latest_changes(warehouse: Warehouse, table: str, keys: Sequence[str]) -> Dat
     return log.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def run(frame: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, mode: str) -> StreamingQuery:
+def run(frame: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append") -> StreamingQuery:
     """Process everything available now, commit it and stop (rerun to resume)."""
     query = (
         frame.writeStream.outputMode(mode)
@@ -121,12 +124,28 @@ def stream_weekly_sales_totals(spark: SparkSession, sales_stream: DataFrame, war
     return latest_changes(warehouse, table, ["date", "store_id"])
 
 
+SALES_ROW = ("date", "item_id", "store_id", "sales")
+
+
+def unseen_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each distinct sales row of ``batch`` that ``stored`` doesn't hold.
+
+    Only the batch's dates are read from ``stored``.
+    """
+    dates = [r.date for r in batch.select("date").distinct().collect()]  # calendar days
+    same_dates = stored.where(F.col("date").isin([d for d in dates if d]) | F.col("date").isNull())
+    both = batch.select(*SALES_ROW, F.lit(True).alias("_new")).union(same_dates.select(*SALES_ROW, F.lit(False)))
+    return both.groupBy(*SALES_ROW).agg(F.bool_and("_new").alias("_new")).where("_new").drop("_new")
+
+
 def stream_distinct_sales_rows(spark: SparkSession, sales_stream: DataFrame, warehouse: Warehouse, checkpoint: str,
                                table: str = "distinct_sales_rows") -> DataFrame:
     """Each distinct actual-sales row once, however far apart its copies arrive."""
-    use_rocksdb_state(spark)
-    distinct = sales_stream.dropDuplicates(["date", "item_id", "store_id", "sales"])
-    run(distinct, changelog_sink(warehouse, table), checkpoint, "append")
+
+    def unseen(batch: DataFrame) -> DataFrame:
+        return unseen_rows(batch, warehouse.read(table) if warehouse.exists(table) else batch.limit(0))
+
+    run(sales_stream, changelog_sink(warehouse, table, unseen), checkpoint)
     return warehouse.read(table).drop(BATCH)
 
 

@@ -1,5 +1,7 @@
 """Streaming jobs: results after all rows arrive, across a restart."""
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from plancast import schemas
@@ -67,3 +69,22 @@ def test_plan_totals_and_guarded_appends(spark, work_dir):
     statuses = [r.status for r in log.collect()]
     assert statuses.count("rejected") == 1 and set(statuses) == {"appended", "rejected"}
     assert store.read("sales").count() == raw.store_sales.count()
+
+
+def _is_stateless(checkpoint):
+    """Progress is saved, and no state that every batch would have to open."""
+    saved = {p.name for p in Path(str(checkpoint).removeprefix("file:")).iterdir()}
+    return "commits" in saved and "state" not in saved
+
+
+def test_distinct_rows_are_compared_with_stored_ones(spark, work_dir):
+    # Made-up sales: copies within a batch and across batches, with nulls, and a corrected value.
+    day = "DATE'2025-01-05'"
+    first = spark.sql(f"SELECT * FROM VALUES ({day}, 1, 1, 5), ({day}, 1, 1, 5), ({day}, 2, 1, CAST(NULL AS int)), (NULL, 3, 1, 7) t(date, item_id, store_id, sales)")
+    later = spark.sql(f"SELECT * FROM VALUES ({day}, 1, 1, 6), ({day}, 2, 1, CAST(NULL AS int)), (NULL, 3, 1, 7) t(date, item_id, store_id, sales)")
+    store, src, cp = Warehouse(spark), f"{work_dir}/src", f"{work_dir}/cp"
+    for name, rows_then in (("first", first), ("later", later)):
+        _arrive(rows_then.coalesce(1), src, name)
+        got = jobs.stream_distinct_sales_rows(spark, _stream(spark, src, schemas.STORE_SALES), store, cp)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, first.union(later).distinct().collect()), key=str)
+    assert _is_stateless(cp)
