@@ -110,18 +110,20 @@ def stream_current_versions(spark: SparkSession, digest_stream: DataFrame, wareh
 
 
 # actual sales ----------------------------------------------------------------
-def weekly_store_totals(sales_stream: DataFrame) -> DataFrame:
-    """Running sales and row count per (week date, store); late rows count."""
-    return sales_stream.groupBy("date", "store_id").agg(
+def weekly_store_totals(sales: DataFrame) -> DataFrame:
+    """Sales and row count per (week date, store)."""
+    return sales.groupBy("date", "store_id").agg(
         F.sum("sales").cast("bigint").alias("total_sales"), F.count(F.lit(1)).alias("rows")
     )
 
 
 def stream_weekly_sales_totals(spark: SparkSession, sales_stream: DataFrame, warehouse: Warehouse, checkpoint: str,
                                table: str = "weekly_sales_totals") -> DataFrame:
-    use_rocksdb_state(spark)
-    run(weekly_store_totals(sales_stream), changelog_sink(warehouse, table), checkpoint, "update")
-    return latest_changes(warehouse, table, ["date", "store_id"])
+    """Running totals per (week date, store); late rows count."""
+    run(sales_stream, changelog_sink(warehouse, table, weekly_store_totals), checkpoint)
+    return warehouse.read(table).groupBy("date", "store_id").agg(
+        F.sum("total_sales").alias("total_sales"), F.sum("rows").alias("rows")
+    )
 
 
 SALES_ROW = ("date", "item_id", "store_id", "sales")

@@ -88,3 +88,13 @@ def test_distinct_rows_are_compared_with_stored_ones(spark, work_dir):
         got = jobs.stream_distinct_sales_rows(spark, _stream(spark, src, schemas.STORE_SALES), store, cp)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, first.union(later).distinct().collect()), key=str)
     assert _is_stateless(cp)
+
+
+def test_weekly_totals_merge_batches(spark, work_dir):
+    sales = golden_tables(spark).store_sales
+    store, src, cp = Warehouse(spark), f"{work_dir}/src", f"{work_dir}/cp"
+    for name in ("first", "again"):
+        _arrive(sales, src, name)
+        got = jobs.stream_weekly_sales_totals(spark, _stream(spark, src, schemas.STORE_SALES), store, cp)
+    assert rows(got) == rows(sales.union(sales).groupBy("date", "store_id").agg(F.sum("sales"), F.count(F.lit(1))))
+    assert _is_stateless(cp)
