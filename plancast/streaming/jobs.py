@@ -87,26 +87,24 @@ def run(frame: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: st
 
 
 # plan digests ----------------------------------------------------------------
-def newest_versions(digest_stream: DataFrame) -> DataFrame:
-    """Newest export per plan as a streaming aggregation: the maximum of
-    (timestamp with NULL lowest, pid) wins, so a late older export never
-    replaces a newer one."""
+def newest_versions(digest: DataFrame) -> DataFrame:
+    """Newest export per plan: the maximum of (timestamp with NULL lowest, pid) wins, so a
+    late older export never replaces a newer one."""
     best = F.max(
         F.struct(
             F.coalesce(F.col("timestamp"), F.lit("")).alias("_order"),
             "pid", "timestamp", "start_date", "end_date",
         )
     ).alias("best")
-    return digest_stream.groupBy("plan_descr").agg(best).select(
+    return digest.groupBy("plan_descr").agg(best).select(
         "best.pid", "best.timestamp", "best.start_date", "best.end_date", "plan_descr"
     )
 
 
 def stream_current_versions(spark: SparkSession, digest_stream: DataFrame, warehouse: Warehouse, checkpoint: str,
                             table: str = "current_versions") -> DataFrame:
-    use_rocksdb_state(spark)
-    run(newest_versions(digest_stream), changelog_sink(warehouse, table), checkpoint, "update")
-    return latest_changes(warehouse, table, ["plan_descr"]).select("pid", "timestamp", "start_date", "end_date", "plan_descr")
+    run(digest_stream, changelog_sink(warehouse, table, newest_versions), checkpoint)
+    return newest_versions(warehouse.read(table))
 
 
 # actual sales ----------------------------------------------------------------

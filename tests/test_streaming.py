@@ -98,3 +98,14 @@ def test_weekly_totals_merge_batches(spark, work_dir):
         got = jobs.stream_weekly_sales_totals(spark, _stream(spark, src, schemas.STORE_SALES), store, cp)
     assert rows(got) == rows(sales.union(sales).groupBy("date", "store_id").agg(F.sum("sales"), F.count(F.lit(1))))
     assert _is_stateless(cp)
+
+
+def test_current_versions_merge_batches(spark, work_dir):
+    digest = golden_tables(spark).plan_digest
+    store, src, cp = Warehouse(spark), f"{work_dir}/src", f"{work_dir}/cp"
+    for pid in sorted((r.pid for r in digest.collect()), reverse=True)[:3]:
+        _arrive(digest.where(F.col("pid") == pid), src, pid)
+    _arrive(digest, src, "all")
+    got = jobs.stream_current_versions(spark, _stream(spark, src, schemas.PLAN_DIGEST), store, cp)
+    assert rows(got) == rows(current_exports(digest))
+    assert _is_stateless(cp)
