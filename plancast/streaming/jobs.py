@@ -1,16 +1,14 @@
 """Incremental jobs over arriving exports, with Structured Streaming.
 
 Sources are folders that receive new Parquet (or other) files; each job
-keeps its progress and state in a checkpoint folder and writes its output to
+keeps its progress in a checkpoint folder and writes its output to
 a warehouse table from ``foreachBatch``.  A micro-batch becomes one partition,
 named by its id, and one that exists already is skipped when Spark replays the
 batch after a failure, so output is written exactly once.
 
-Aggregating jobs run in ``update`` mode and append the changed groups to a
-change log; the current result is the newest change of each group.  No job
-sets a watermark: these jobs keep every late row, however old, so the
-state grows with the number of groups and is best kept in the RocksDB
-state store (``use_rocksdb_state``).
+Aggregating jobs reduce each micro-batch to one row per group and keep these rows; the current
+result merges them.  Maxima, sums and counts come out the same whatever the batches are, late
+rows included, so a batch costs what its own rows cost and no state has to be carried along.
 """
 
 from __future__ import annotations
@@ -26,16 +24,6 @@ from plancast.jobs.guarded import guarded_append
 from plancast.sources.warehouse import Warehouse
 
 BATCH = "_batch"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
-
-
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (on local disk, snapshotted to the
-    checkpoint) unless the session already chose a provider."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    if spark.conf.get(key, DEFAULT_PROVIDER) == DEFAULT_PROVIDER:
-        spark.conf.set(key, ROCKSDB)
 
 
 def read_arrivals(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
@@ -65,14 +53,6 @@ def changelog_sink(
     return sink
 
 
-def latest_changes(warehouse: Warehouse, table: str, keys: Sequence[str]) -> DataFrame:
-    """The newest change of every group in a change log."""
-    log = warehouse.read(table)
-    values = [c for c in log.columns if c not in keys and c != BATCH]
-    newest = F.max_by(F.struct(*values), F.col(BATCH)).alias("_v")
-    return log.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-
-
 def run(frame: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append") -> StreamingQuery:
     """Process everything available now, commit it and stop (rerun to resume)."""
     query = (
@@ -150,20 +130,21 @@ def stream_distinct_sales_rows(spark: SparkSession, sales_stream: DataFrame, war
 
 
 # plan rows -------------------------------------------------------------------
-def running_plan_totals(plan_stream: DataFrame, current: DataFrame) -> DataFrame:
-    """Running rows and exact planned total per current export (a stream-static
-    semi-join on the current export ids, then a streaming aggregation)."""
-    pids = current.select("pid")
-    return plan_stream.join(pids, "pid", "left_semi").groupBy("pid").agg(
+def plan_row_totals(plan_rows: DataFrame) -> DataFrame:
+    """Rows and exact planned total per export."""
+    return plan_rows.groupBy("pid").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("planned_sales").cast("decimal(38,10)").alias("planned_total")
     )
 
 
 def stream_plan_totals(spark: SparkSession, plan_stream: DataFrame, current: DataFrame, warehouse: Warehouse,
                        checkpoint: str, table: str = "plan_totals") -> DataFrame:
-    use_rocksdb_state(spark)
-    run(running_plan_totals(plan_stream, current), changelog_sink(warehouse, table), checkpoint, "update")
-    return latest_changes(warehouse, table, ["pid"])
+    """Running totals per current export."""
+    rows = plan_stream.join(current.select("pid"), "pid", "left_semi")
+    run(rows, changelog_sink(warehouse, table, plan_row_totals), checkpoint)
+    return warehouse.read(table).groupBy("pid").agg(
+        F.sum("rows").alias("rows"), F.sum("planned_total").cast("decimal(38,10)").alias("planned_total")
+    )
 
 
 # guarded appends -------------------------------------------------------------

@@ -109,3 +109,14 @@ def test_current_versions_merge_batches(spark, work_dir):
     got = jobs.stream_current_versions(spark, _stream(spark, src, schemas.PLAN_DIGEST), store, cp)
     assert rows(got) == rows(current_exports(digest))
     assert _is_stateless(cp)
+
+
+def test_plan_totals_merge_batches(spark, work_dir):
+    raw = golden_tables(spark)
+    store, src, cp = Warehouse(spark), f"{work_dir}/src", f"{work_dir}/cp"
+    current = current_exports(raw.plan_digest)
+    for name in ("first", "again"):
+        _arrive(raw.plan_sales, src, name)
+        got = jobs.stream_plan_totals(spark, _stream(spark, src, schemas.PLAN_SALES), current, store, cp)
+    assert rows(got, "pid", "rows") == {("A", 8), ("B1", 4), ("C", 2)}
+    assert _is_stateless(cp)
