@@ -1,14 +1,13 @@
 """Keeps the plan tables current from a folder that export files arrive in.
 
-An export comes as three files, in any order.  The stream is one of file names: a file's
-content is read only once its export is complete, and only if the export is then the newest
-of its plan.
+An export comes as three files, in any order.  The stream is one of file names, which its
+micro-batches only log.  Once all arrived files are logged, the exports they completed are
+loaded together: a file's content is read only if its export is then the newest of its plan,
+and the number of loads doesn't grow with the number of files.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +23,8 @@ FILES, CLUSTERS = "export_files", "plan_stores"
 FILE_NAME = r"/(plan_digest|plan_clusters|plan_sales)_([^/]+)\.csv$"
 TABLES = {"plan_sales": (ROWS, schemas.PLAN_SALES), "plan_clusters": (CLUSTERS, schemas.PLAN_CLUSTERS)}
 KINDS = 3
+#: Kept with the versions: the last batch of the log whose exports are loaded.
+LOADED = "loaded_batch"
 
 
 def _create_tables(warehouse: Warehouse) -> None:
@@ -35,16 +36,18 @@ def _create_tables(warehouse: Warehouse) -> None:
         warehouse.replace(VERSIONS, empty([], schemas.PLAN_DIGEST))
 
 
-def _load_completed(warehouse: Warehouse, batch_id: int) -> None:
-    """Load the exports that the files of one batch completed, unless a newer one is stored.
+def _load_completed(warehouse: Warehouse) -> None:
+    """Load the exports completed since the last load, unless a newer one is stored.
 
-    Doing a batch again changes nothing: what is stored already is left as it is.
+    The versions are written last, so a load that stopped part way is done again; what is
+    stored already is left as it is.
     """
+    loaded = int(warehouse.properties(VERSIONS).get(LOADED, -1))
     by_export = warehouse.read(FILES).groupBy("pid").agg(
         F.map_from_entries(F.collect_set(F.struct("kind", "path"))).alias("paths"), F.max(BATCH).alias("last")
     )
-    # At most one row for each file of the batch.
-    completed = by_export.where((F.size("paths") == KINDS) & (F.col("last") == batch_id)).collect()
+    # At most one row for each file that arrived since then.
+    completed = by_export.where((F.size("paths") == KINDS) & (F.col("last") > loaded)).collect()
     if not completed:
         return
     digest = csv_scan(warehouse.spark, [r.paths["plan_digest"] for r in completed], schemas.PLAN_DIGEST)
@@ -55,19 +58,13 @@ def _load_completed(warehouse: Warehouse, batch_id: int) -> None:
     if arriving:
         for kind, (table, schema) in TABLES.items():
             exchange_exports(warehouse, table, csv_scan(warehouse.spark, [paths[kind] for paths in arriving], schema), wanted)
-        warehouse.replace(VERSIONS, current)
-
-
-def loading_sink(warehouse: Warehouse) -> Callable[[DataFrame, int], None]:
-    """foreachBatch sink for paths of arrived files: log them, then load what is complete."""
-    log = changelog_sink(warehouse, FILES)
+    warehouse.replace(VERSIONS, current, properties={LOADED: max(r["last"] for r in completed)})
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        part = lambda n: F.regexp_extract("path", FILE_NAME, n)
-        log(batch.select(part(1).alias("kind"), part(2).alias("pid"), "path").where("kind != ''"), batch_id)
-        _load_completed(warehouse, batch_id)
 
-    return sink
+def export_files(paths: DataFrame) -> DataFrame:
+    """The files of exports among ``paths``, with their kind and export id."""
+    part = lambda n: F.regexp_extract("path", FILE_NAME, n)
+    return paths.select(part(1).alias("kind"), part(2).alias("pid"), "path").where("kind != ''")
 
 
 def watch_export_folder(warehouse: Warehouse, folder: str, checkpoint: str, files_per_trigger: int = 1000) -> DataFrame:
@@ -80,10 +77,11 @@ def watch_export_folder(warehouse: Warehouse, folder: str, checkpoint: str, file
         warehouse.spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length long, content binary")
         # A file counts however old it is when it arrives.
-        .options(maxFilesPerTrigger=files_per_trigger, maxFileAge="36500d")
-        .load(f"{folder}/*.csv")
+        .options(maxFilesPerTrigger=files_per_trigger, maxFileAge="36500d", pathGlobFilter="*.csv")
+        .load(folder)
     )
-    run(files.select("path"), loading_sink(warehouse), checkpoint, "append")
+    run(files.select("path"), changelog_sink(warehouse, FILES, export_files), checkpoint, "append")
+    _load_completed(warehouse)
     return export_states(warehouse)
 
 

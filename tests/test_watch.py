@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from plancast.jobs.merge import ROWS
 from plancast.sources.warehouse import Warehouse
 from plancast.streaming.watch import CLUSTERS, watch_export_folder
 from tests.golden import rows
@@ -35,3 +36,16 @@ def test_order_of_arrival_changes_nothing(spark, work_dir, arrivals):
             assert rows(found) == {("O", "loaded", 1, "5.5000000000")}
     assert rows(found) == {("O", "superseded", 0, None), ("N", "loaded", 2, "2.5000000000"), ("M", "waiting", 0, None)}
     assert rows(store.read(CLUSTERS), "pid", "cluster_id") == {("N", 2)}
+
+
+def test_exports_that_arrive_together_are_loaded_together(spark, work_dir):
+    store, folder = Warehouse(spark), f"{work_dir}/exports"
+    os.makedirs(folder)
+    for name in OLD + NEW:
+        with open(f"{folder}/{name}.csv", "w") as out:
+            out.write(FILES[name] + "\n")
+    for _ in range(2):
+        found = watch_export_folder(store, folder, f"{work_dir}/checkpoint", files_per_trigger=1)
+        assert rows(found) == {("O", "superseded", 0, None), ("N", "loaded", 2, "2.5000000000")}
+        # The empty table, and one load.
+        assert len(os.listdir(store.folder.removeprefix("file:") + f"/{ROWS}")) == 2
