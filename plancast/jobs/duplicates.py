@@ -26,7 +26,7 @@ def split_fact_duplicates(raw: RawTables, warehouse: Warehouse) -> DataFrame:
     for p in parts[1:]:
         rows = rows.unionByName(p)
     folder = warehouse.new_folder("fact_rows")
-    warehouse.write(folder, rows.withColumn("flagged", F.col("copies") > 1), ["flagged", "table_name"])
+    warehouse.write(folder, rows.withColumn("flagged", F.col("copies") > 1), ["flagged", "table_name"], gather=False)
     for table, flagged in ((CLEAN, "false"), (FLAGGED, "true")):
         warehouse.publish(table, f"{folder}/flagged={flagged}", rows.schema, ["table_name"])
     return warehouse.read(FLAGGED).select(*rows.columns)

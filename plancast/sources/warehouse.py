@@ -96,11 +96,15 @@ class Warehouse:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
-    def write(self, folder: str, rows: DataFrame, partition_by: Sequence[str], *counts) -> dict[str, int]:
+    def write(self, folder: str, rows: DataFrame, partition_by: Sequence[str], *counts, gather: bool = True) -> dict[str, int]:
         """Write ``rows`` once to a new folder, and count on the way: all ``rows``, and what
-        the aggregates ``counts`` ask for."""
+        the aggregates ``counts`` ask for.
+
+        Rows of a partition are gathered first, so that it gets few files.  With only a handful
+        of partitions there are few files anyway, and ``gather=False`` saves that shuffle.
+        """
         seen = Observation()
-        if partition_by:
+        if partition_by and gather:
             rows = rows.hint("rebalance", *partition_by)
         rows.observe(seen, F.count(F.lit(1)).alias("rows"), *counts).write.partitionBy(*partition_by).parquet(folder)
         return seen.get

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from plancast.sources import exports, jdbc
+from plancast.sources.warehouse import Warehouse
 
 
 def _write(folder: Path, name: str, text: str) -> str:
@@ -61,3 +62,12 @@ def test_missing_current_file_fails(spark, tmp_path):
 def test_jdbc_scan_needs_one_source(spark):
     with pytest.raises(ValueError):
         jdbc.jdbc_scan(spark, "jdbc:none", table="t", query="select 1")
+
+
+def test_a_write_without_gathering_shuffles_no_rows(spark):
+    store = Warehouse(spark)
+    rows = spark.range(0, 8, 1, 4).selectExpr("id", "'a' AS part")
+    for gather, files in ((True, 1), (False, 4)):
+        folder = store.new_folder("numbers")
+        assert store.write(folder, rows, ["part"], gather=gather) == {"rows": 8}
+        assert len(spark.read.parquet(folder).inputFiles()) == files
