@@ -1,10 +1,12 @@
 """Plan shape: no Python UDFs, no cartesian products, filters reach the scan,
 and a fact is never broadcast."""
 
+import re
+
 import pytest
 
 from plancast import runs
-from plancast.plans import quality
+from plancast.plans import planning, quality
 from tests.golden import golden_tables
 
 
@@ -44,3 +46,10 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
 def test_plan_rows_are_counted_before_they_meet_their_parents(spark):
     plan = quality.foreign_key_violations(golden_tables(spark))._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" in plan and "LeftAnti" not in plan
+
+
+@pytest.mark.parametrize("report", [planning.plan_version_changes])
+def test_cells_are_grouped_by_numbers_instead_of_long_texts(spark, report):
+    plan = report(golden_tables(spark))._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [keys for keys in re.findall(r"Aggregate \[([^]]*)\]", plan) if "item_id#" in keys]
+    assert grouped and not any("pid#" in keys or "plan_descr#" in keys for keys in grouped)
