@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from plancast.functions.dates import parse_compact_date
 from plancast.operators.alignment import fact_cells
-from plancast.operators.versions import current_exports, resolve_current
+from plancast.operators.versions import current_exports, plan_number, resolve_current
 from plancast.schemas import FACT_KEY
 from plancast.sources.tables import RawTables
 
@@ -92,25 +92,31 @@ def plan_version_accuracy(raw: RawTables) -> DataFrame:
         raw.plan_digest.join(raw.plan_sales.select("pid").distinct(), "pid", "left_semi")
         .select("pid", "plan_descr", F.row_number().over(oldest_first).alias("version"), F.count("*").over(by_plan).alias("versions"))
         .where("versions > 1")
+        .withColumn("plan", plan_number())
     )
-    values = raw.plan_sales.join(versions, "pid").groupBy("plan_descr", *FACT_KEY, "versions", "pid", "version").agg(
+    # Cells carry numbers only; names and ids come back with the totals.
+    values = raw.plan_sales.join(versions.drop("plan_descr"), "pid").groupBy("plan", *FACT_KEY, "versions", "version").agg(
         F.sum("planned_sales").cast("decimal(36,10)").alias("value")
     )
     # A cell's list holds one value for each export of its plan.
     shared = (
         values.where("value is not null")
-        .groupBy("plan_descr", *FACT_KEY, "versions")
-        .agg(F.collect_list(F.struct("pid", "version", "value")).alias("exports"))
+        .groupBy("plan", *FACT_KEY, "versions")
+        .agg(F.collect_list(F.struct("version", "value")).alias("exports"))
         .where(F.size("exports") == F.col("versions"))
     )
     actual = fact_cells(raw.store_sales, "sales").where("sales_sum is not null")
     compared = shared.join(actual, list(FACT_KEY)).select(
-        "plan_descr", F.col("sales_sum").cast("decimal(20,0)").alias("actual"), F.inline("exports")
+        "plan", F.col("sales_sum").cast("decimal(20,0)").alias("actual"), F.inline("exports")
     )
-    errors = compared.groupBy("plan_descr", "pid", "version").agg(
+    errors = compared.groupBy("plan", "version").agg(
         F.count("*").alias("cells"),
         F.sum("value").cast("decimal(38,10)").alias("planned"),
         F.sum("actual").cast("bigint").alias("actual"),
         F.sum(F.abs(F.col("value") - F.col("actual"))).cast("decimal(38,10)").alias("abs_error"),
     )
-    return errors.withColumn("closest", F.col("abs_error") == F.min("abs_error").over(by_plan))
+    named = versions.select("plan_descr", "pid", "plan", "version").join(errors, ["plan", "version"])
+    return named.select(
+        "plan_descr", "pid", "version", "cells", "planned", "actual", "abs_error",
+        (F.col("abs_error") == F.min("abs_error").over(by_plan)).alias("closest"),
+    )

@@ -6,7 +6,7 @@ import re
 import pytest
 
 from plancast import runs
-from plancast.plans import planning, quality
+from plancast.plans import coverage, planning, quality
 from tests.golden import golden_tables
 
 
@@ -48,7 +48,7 @@ def test_plan_rows_are_counted_before_they_meet_their_parents(spark):
     assert "Join" in plan and "LeftAnti" not in plan
 
 
-@pytest.mark.parametrize("report", [planning.plan_version_changes])
+@pytest.mark.parametrize("report", [planning.plan_version_changes, coverage.plan_version_accuracy])
 def test_cells_are_grouped_by_numbers_instead_of_long_texts(spark, report):
     plan = report(golden_tables(spark))._jdf.queryExecution().optimizedPlan().toString()
     grouped = [keys for keys in re.findall(r"Aggregate \[([^]]*)\]", plan) if "item_id#" in keys]
