@@ -11,10 +11,7 @@ from plancast.sources.tables import RawTables
 from plancast.sources.warehouse import Warehouse
 
 REPORTED = "reported_exports"
-REPORTS = {
-    "plan_vs_forecast": reports.plan_vs_forecast,
-    "cluster_plan_vs_forecast": reports.cluster_plan_vs_forecast,
-}
+REPORTS = ("plan_vs_forecast", "cluster_plan_vs_forecast")
 
 
 def refresh_forecast_reports(warehouse: Warehouse, arrived: RawTables) -> None:
@@ -31,8 +28,10 @@ def refresh_forecast_reports(warehouse: Warehouse, arrived: RawTables) -> None:
     current = current_exports(known.unionByName(digest))
     fresh = current.join(known.select("pid"), "pid", "left_anti").select(*digest.columns)
     same = current.join(known.select("pid"), "pid", "left_semi").select("pid")
-    for name, report in REPORTS.items():
-        rows = report(arrived.with_tables(plan_digest=fresh)).withColumn("recomputed", F.lit(later))
+    if later and fresh.isEmpty():
+        return  # nothing became current, so nothing was superseded either
+    for name, report in reports.forecast_reports(arrived.with_tables(plan_digest=fresh)).items():
+        rows = report.withColumn("recomputed", F.lit(later))
         if warehouse.exists(name):
             rows = warehouse.read(name).join(same, "pid", "left_semi").select(*rows.columns).union(rows)
         warehouse.replace(name, rows)

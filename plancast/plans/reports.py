@@ -138,6 +138,18 @@ def cluster_plan_vs_forecast(raw: RawTables) -> DataFrame:
     return _forecast_report(current_plans(raw), raw.forecast, "cluster_descr")
 
 
+def forecast_reports(raw: RawTables) -> dict[str, DataFrame]:
+    """Both reports above.  The totals behind them are checkpointed once to the shared
+    folder, so the facts are scanned and joined once."""
+    ensure_checkpoint_dir(raw.plan_digest.sparkSession)
+    plans = current_plans(raw)
+    store_totals = forecast_store_totals(plans, raw.forecast).checkpoint()
+    return {
+        "plan_vs_forecast": forecast_report(store_totals, plans),
+        "cluster_plan_vs_forecast": forecast_report(store_totals, plans, "cluster_descr"),
+    }
+
+
 def plan_vs_forecast_by_cluster_id(raw: RawTables) -> DataFrame:
     """``plan_vs_forecast`` per current plan and cluster id, whatever the cluster's name."""
     return _forecast_report(current_plans(raw), raw.forecast, "cluster_id")
@@ -330,12 +342,10 @@ def report_frames(raw: RawTables) -> dict[str, DataFrame]:
     """
     ensure_checkpoint_dir(raw.plan_digest.sparkSession)
     plans = current_plans(raw)
-    store_totals = forecast_store_totals(plans, raw.forecast).checkpoint()
     pairs = pair_totals(plans, raw.store_sales).checkpoint()
     growth_rows = item_growth_totals(pairs, plans, by_plan=False).checkpoint()
     return {
-        "plan_vs_forecast": forecast_report(store_totals, plans),
-        "cluster_plan_vs_forecast": forecast_report(store_totals, plans, "cluster_descr"),
+        **forecast_reports(raw),
         "cluster_plan_vs_last_year": cluster_last_year_totals(pairs, plans),
         "cluster_item_growth": growth_rows.orderBy(
             F.col("cluster_descr").asc_nulls_last(), F.col("growth").desc_nulls_first()

@@ -95,6 +95,14 @@ def test_refresh_equals_reports_over_all_exports(spark, work_dir):
     assert rows(stored, "pid", "recomputed") == {("A", False), ("B1", True)}
 
 
+def test_known_exports_leave_stored_reports_alone(spark):
+    store = Warehouse(spark)
+    refresh_forecast_reports(store, golden_tables(spark))
+    files = stored_forecast_reports(store).inputFiles()
+    refresh_forecast_reports(store, golden_tables(spark))
+    assert sorted(stored_forecast_reports(store).inputFiles()) == sorted(files)
+
+
 def test_missing_current_file_stops_the_load(spark, tmp_path):
     (tmp_path / "plan_digest_A.csv").write_text("A,20231201090000,20240311,20240324,Spring\n")
     (tmp_path / "plan_clusters_A.csv").write_text("A,0001,1,Large \n")
