@@ -53,3 +53,10 @@ def test_cells_are_grouped_by_numbers_instead_of_long_texts(spark, report):
     plan = report(golden_tables(spark))._jdf.queryExecution().optimizedPlan().toString()
     grouped = [keys for keys in re.findall(r"Aggregate \[([^]]*)\]", plan) if "item_id#" in keys]
     assert grouped and not any("pid#" in keys or "plan_descr#" in keys for keys in grouped)
+
+
+def test_tasks_that_look_for_overlaps_stay_small(spark, monkeypatch):
+    raw = golden_tables(spark)
+    monkeypatch.setattr(planning, "ROWS_PER_TASK", 3)
+    found = planning.overlapping_plan_cells(raw)
+    assert f"], {raw.plan_sales.count() // 3 + 1}\n" in found._jdf.queryExecution().optimizedPlan().toString()
