@@ -71,3 +71,16 @@ def test_a_write_without_gathering_shuffles_no_rows(spark):
         folder = store.new_folder("numbers")
         assert store.write(folder, rows, ["part"], gather=gather) == {"rows": 8}
         assert len(spark.read.parquet(folder).inputFiles()) == files
+
+
+def test_a_load_parses_each_export_file_once(spark, tmp_path):
+    _plan_files(tmp_path, corrupt_superseded=True)
+    _write(tmp_path, "forecast.csv", "20240331,30,0001,9\n")
+    _write(tmp_path, "sales.csv", "20230402,30,0001,3\n")
+    tables = exports.read_export_folder(spark, str(tmp_path))
+    for file in tmp_path.iterdir():
+        file.write_text("no longer needed\n")
+    assert {name: rows.count() for name, rows in tables.items()} == {
+        "plan_digest": 2, "plan_clusters": 1, "plan_sales": 1, "forecast": 1, "store_sales": 1,
+    }
+    assert tables.plan_sales.first().planned_sales == Decimal("3")
