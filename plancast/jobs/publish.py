@@ -12,9 +12,11 @@ from pyspark.sql import types as T
 
 from plancast.plans import reports
 from plancast.sources.tables import RawTables
-from plancast.sources.warehouse import Warehouse
+from plancast.sources.warehouse import IN_PLACE, Warehouse
 
 TABLE = "plan_reports"
+#: The files are small, so what takes time is creating them: that many tasks share it.
+WRITERS = 64
 LINE = T.StructType(
     [
         T.StructField("plan_descr", T.StringType()),
@@ -56,18 +58,26 @@ def _field(field: T.StructField) -> Column:
     return F.coalesce(value, F.lit(""))
 
 
-def publish_plan_reports(raw: RawTables, warehouse: Warehouse) -> DataFrame:
-    """Write ``<pid>.csv`` for every current plan, in place of all files published before.
+def plan_files(raw: RawTables) -> DataFrame:
+    """The text ``value`` of each current plan's file, dealt out to ``WRITERS`` tasks.
 
-    Returns the published lines (``published_lines``).  A file has a line for each cluster,
-    so at most one for each store: Spark puts it together as one value and writes it whole.
+    A file has a line for each cluster, so at most one for each store: Spark puts it together
+    as one value and writes it whole.
     """
     line = F.struct(F.col("cluster_descr").isNull().alias("last"), "cluster_descr", F.concat_ws(",", *map(_field, LINE)).alias("line"))
     lines = F.transform(F.array_sort(F.collect_list(line)), lambda x: x["line"])
     header = F.array(F.lit(",".join(LINE.fieldNames())))
-    sheets = cluster_sheets(raw).groupBy("pid").agg(F.array_join(F.concat(header, lines), "\n").alias("value"))
+    sheets = cluster_sheets(raw).repartition(WRITERS, "pid").groupBy("pid")
+    return sheets.agg(F.array_join(F.concat(header, lines), "\n").alias("value"))
+
+
+def publish_plan_reports(raw: RawTables, warehouse: Warehouse) -> DataFrame:
+    """Write ``<pid>.csv`` for every current plan, in place of all files published before.
+
+    Returns the published lines (``published_lines``).
+    """
     parts, folder = warehouse.new_folder(f"{TABLE}_parts"), warehouse.new_folder(TABLE)
-    sheets.write.partitionBy("pid").text(parts)
+    plan_files(raw).write.options(**IN_PLACE).partitionBy("pid").text(parts)
     warehouse.name_files(parts, "pid", folder, ".csv")
     warehouse.publish(TABLE, folder, LINE, source="csv", options=CSV)
     return published_lines(warehouse)

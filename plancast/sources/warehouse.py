@@ -24,6 +24,11 @@ from plancast.config import fresh_work_dir
 
 LOAD = "load"
 
+#: Tasks put their files in place themselves.  By default Spark's driver moves them all after
+#: the last task, one by one, which takes long with a folder for each export.  A write that
+#: stops half-way leaves files in its new folder, but no table ever names that folder.
+IN_PLACE = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
 
 def _text(value) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -106,7 +111,7 @@ class Warehouse:
         seen = Observation()
         if partition_by and gather:
             rows = rows.hint("rebalance", *partition_by)
-        rows.observe(seen, F.count(F.lit(1)).alias("rows"), *counts).write.partitionBy(*partition_by).parquet(folder)
+        rows.observe(seen, F.count(F.lit(1)).alias("rows"), *counts).write.options(**IN_PLACE).partitionBy(*partition_by).parquet(folder)
         return seen.get
 
     def replace(

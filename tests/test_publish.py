@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from plancast.jobs.publish import publish_plan_reports
+from plancast.jobs.publish import WRITERS, plan_files, publish_plan_reports
 from plancast.sources.warehouse import Warehouse
 from tests.golden import CLUSTERS, DIGEST, golden_tables, rows
 
@@ -45,3 +45,7 @@ def test_plans_no_longer_current_lose_their_file(spark):
     left = publish_plan_reports(golden_tables(spark, digest=newer), store)
     assert rows(left, "file_name") == {("B1.csv",)} and set(_files(spark, store)) == {"B1.csv"}
     assert publish_plan_reports(golden_tables(spark, digest=[]), store).count() == 0
+
+
+def test_many_tasks_share_the_files(spark):
+    assert plan_files(golden_tables(spark)).rdd.getNumPartitions() == WRITERS
